@@ -276,3 +276,22 @@ def update_ledger(decided: DataFrame, ledger: DataFrame | None) -> DataFrame:
         return latest
     kept = ledger.select("row_key", "file_no", "accepted_at").join(latest, "row_key", "left_anti")
     return latest.unionByName(kept)
+
+
+def decided_events(lines: DataFrame, ledger: DataFrame | None = None,
+                   ttl_seconds: int = TTL_SECONDS) -> DataFrame:
+    """Valid lines collapsed to events and decided under the TTL rule."""
+    return classify_events(line_events(lines), ledger, ttl_seconds)
+
+
+def malformed_events(lines: DataFrame) -> DataFrame:
+    """Malformed lines collapsed to (file_name, line, arrived_at, reason, n)."""
+    return (keyed_lines(lines).where(F.col("row_key").isNull())
+            .groupBy("file_name", "line", "arrived_at", "reason")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def malformed_lines_table(lines: DataFrame) -> DataFrame:
+    """Quarantine rows: file_name, line, arrived_at, reason (repeats kept)."""
+    return (keyed_lines(lines).where(F.col("row_key").isNull())
+            .select("file_name", "line", "arrived_at", "reason"))
