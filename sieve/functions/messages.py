@@ -130,30 +130,50 @@ def utc_date(ts: Column) -> Column:
         F.floor(F.unix_micros(ts) / (SECONDS_PER_DAY * 1_000_000)).cast("int"))
 
 
+def with_key_parts(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``_f`` (fields), ``_n`` (field count), ``_blank`` (blank key text).
+
+    Each is computed once per row in its own projection: written inline, the
+    split would be repeated inside every CASE branch that uses a field.
+    """
+    staged = lines.withColumn("_f", split_line(F.col(line_col)))
+    staged = staged.withColumns({"_n": F.size("_f"), "_k": key_text(F.col("_f"))})
+    return staged.withColumn("_blank", is_blank(F.col("_k")))
+
+
+def key_from_parts() -> Column:
+    """row_key from the columns of ``with_key_parts``."""
+    return F.when((F.col("_n") >= 5) & ~F.col("_blank"), F.sha1(F.encode(F.col("_k"), "UTF-8")))
+
+
+def reason_from_parts() -> Column:
+    """Malformed reason from the columns of ``with_key_parts``."""
+    return (F.when(F.col("_n") < 5, F.lit(REASON_TOO_FEW))
+            .when(F.col("_blank"), F.lit(REASON_BLANK)))
+
+
+def fields_from_parts() -> list[Column]:
+    ok = F.col("_n") >= 5
+    return [F.when(ok, field(F.col("_f"), i)).alias(name) for i, name in enumerate(FIELDS)]
+
+
 def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the five message fields (null when the line has too few fields)."""
-    fields = split_line(F.col(line_col))
-    ok = F.size(fields) >= 5
-    return lines.withColumns(
-        {name: F.when(ok, field(fields, i)) for i, name in enumerate(FIELDS)})
+    staged = lines.withColumn("_f", split_line(F.col(line_col))).withColumn("_n", F.size("_f"))
+    return staged.select(*lines.columns, *fields_from_parts())
 
 
 def parse_messages(lines: DataFrame) -> DataFrame:
     """Split raw lines into the five fields and flag malformed lines."""
-    fields = split_line(F.col("line"))
-    ok = F.size(fields) >= 5
-    return lines.select(
-        "file_name", "line",
-        *[F.when(ok, field(fields, i)).alias(name) for i, name in enumerate(FIELDS)],
-        malformed_reason(fields).isNotNull().alias("malformed"),
-    )
+    parts = with_key_parts(lines)
+    return parts.select("file_name", "line", *fields_from_parts(),
+                        reason_from_parts().isNotNull().alias("malformed"))
 
 
-def fingerprint_messages(lines: DataFrame, separator: str = "") -> DataFrame:
+def fingerprint_messages(lines: DataFrame) -> DataFrame:
     """row_key per line with at least five fields (null for a blank key)."""
-    fields = split_line(F.col("line"))
-    return (lines.where(F.size(fields) >= 5)
-            .select("file_name", "line", fingerprint(fields, separator).alias("row_key")))
+    parts = with_key_parts(lines)
+    return parts.where(F.col("_n") >= 5).select("file_name", "line", key_from_parts().alias("row_key"))
 
 
 def derive_file_no(lines: DataFrame) -> DataFrame:
@@ -164,17 +184,16 @@ def derive_file_no(lines: DataFrame) -> DataFrame:
 
 def format_event_time(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     """Formatted event time and partition date per distinct usable-shape line."""
-    fields = split_line(F.col("line"))
-    create_time = field(fields, 1)
-    shaped = lines.select("line").distinct().where(F.size(split_line(F.col("line"))) >= 5)
-    et = event_time(create_time, zone)
-    return shaped.select(
-        "line", create_time.alias("create_time"), et.alias("event_time"),
-        partition_date(et).alias("thedate"))
+    staged = (lines.select("line").distinct()
+              .withColumn("_f", split_line(F.col("line"))).where(F.size("_f") >= 5)
+              .select("line", field(F.col("_f"), 1).alias("create_time")))
+    staged = staged.withColumn("event_time", event_time(F.col("create_time"), zone))
+    return staged.select("line", "create_time", "event_time",
+                         partition_date(F.col("event_time")).alias("thedate"))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot be fingerprinted, each with its reason."""
-    reason = malformed_reason(split_line(F.col("line")))
-    return (lines.select("file_name", "line", "arrived_at", reason.alias("reason"))
+    parts = with_key_parts(lines)
+    return (parts.select("file_name", "line", "arrived_at", reason_from_parts().alias("reason"))
             .where(F.col("reason").isNotNull()))

@@ -28,10 +28,11 @@ anchored at the key's first acceptance:
 
 Slice 0 is decided in one pass for every key (its acceptance is the anchor).
 Later slices, which only hold keys whose copies span more than one TTL, are
-decided by one join plus one partial aggregation per slice. The number of
-rounds is bounded by the time span of the data divided by the TTL, not by the
-data volume, and every step is a shuffle join or a partially aggregated
-group-by, which adaptive execution splits when one key is hot.
+decided by one partial aggregation (and, from slice 2 on, one join) per
+slice. The number of rounds is bounded by the time span of the data divided
+by the TTL, not by the data volume, and every step is a shuffle join or a
+partially aggregated group-by, which adaptive execution splits when one key
+is hot.
 
 Identical lines are collapsed to one *event* with a multiplicity ``n`` before
 any shuffle by key, so a burst of repeated rows costs one row per map task.
@@ -39,6 +40,7 @@ any shuffle by key, so a burst of repeated rows costs one row per map task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,12 +62,9 @@ def _order_struct(prefix: str = "") -> Column:
 
 def keyed_lines(lines: DataFrame) -> DataFrame:
     """file_name, line, arrived_at with row_key (null when malformed) and reason."""
-    fields = M.split_line(F.col("line"))
-    return lines.select(
-        "file_name", "line", "arrived_at",
-        M.fingerprint(fields).alias("row_key"),
-        M.malformed_reason(fields).alias("reason"),
-    )
+    parts = M.with_key_parts(lines.select("file_name", "line", "arrived_at"))
+    return parts.select("file_name", "line", "arrived_at",
+                        M.key_from_parts().alias("row_key"), M.reason_from_parts().alias("reason"))
 
 
 def line_events(lines: DataFrame) -> DataFrame:
@@ -79,11 +78,6 @@ def line_events(lines: DataFrame) -> DataFrame:
             .groupBy("row_key", *_ORDER).agg(F.count(F.lit(1)).alias("n")))
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise to the shared checkpoint folder and cut the lineage."""
-    return df.checkpoint(eager=True)
-
-
 def classify_events(events: DataFrame, ledger: DataFrame | None = None,
                     ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     """Decide every event; see the module docstring for the rule.
@@ -94,6 +88,11 @@ def classify_events(events: DataFrame, ledger: DataFrame | None = None,
     Returns the events with ``accepted`` (this event holds an acceptance;
     only one of its ``n`` copies is accepted), and ``win_file_no`` /
     ``win_at``: the acceptance in force for its duplicate copies.
+
+    The events, tagged with their slice, are persisted once (memory, then
+    disk), and so are the per-slice winners (one row per key that accepts in
+    that slice). Lost blocks are recomputed from lineage, whose length is
+    bounded by the number of slices, i.e. by the time span over the TTL.
     """
     ttl_us = int(ttl_seconds) * 1_000_000
     t_us = F.unix_micros(F.col("arrived_at"))
@@ -122,33 +121,31 @@ def classify_events(events: DataFrame, ledger: DataFrame | None = None,
         F.col("first").alias("first"),
     )
 
-    sliced = events.join(anchors, "row_key").withColumn(
-        "slice", F.floor((t_us - F.unix_micros(F.col("anchor_at"))) / F.lit(ttl_us)))
+    sliced = (events.join(anchors, "row_key")
+              .withColumn("slice", F.floor((t_us - F.unix_micros(F.col("anchor_at"))) / F.lit(ttl_us)))
+              .persist(StorageLevel.MEMORY_AND_DISK))
 
     is_first = (~F.col("anchor_is_ledger")) & (_order_struct() == F.col("first"))
-    slice0 = sliced.where(F.col("slice") == 0).select(
+    decided = [sliced.where(F.col("slice") == 0).select(
         "row_key", *_ORDER, "n",
         is_first.alias("accepted"),
         F.col("anchor_file_no").alias("win_file_no"),
         F.col("anchor_at").alias("win_at"),
-    )
-
-    pending = _cut(sliced.where(F.col("slice") >= 1).select("row_key", *_ORDER, "n", "slice"))
-    last_slice = pending.agg(F.max("slice")).first()[0]
-    if last_slice is None:
-        return slice0
+    )]
 
-    # Acceptance in force when slice 1 starts: the anchor of every key that
-    # has later events.
-    prev = anchors.join(pending.select("row_key").distinct(), "row_key", "left_semi").select(
-        "row_key", F.col("anchor_at").alias("prev_at"), F.col("anchor_file_no").alias("prev_file_no"))
-    prev = _cut(prev)
-
-    decided = [slice0]
+    last_slice = sliced.agg(F.max("slice")).first()[0] or 0
+    prev = None
     for k in range(1, int(last_slice) + 1):
-        ev = pending.where(F.col("slice") == k).drop("slice").join(prev, "row_key", "left")
+        ev = sliced.where(F.col("slice") == k).select("row_key", *_ORDER, "n", "anchor_at", "anchor_file_no")
+        if prev is None:
+            # Slice 1: the acceptance in force is the anchor itself.
+            ev = ev.select("row_key", *_ORDER, "n", F.col("anchor_at").alias("prev_at"),
+                           F.col("anchor_file_no").alias("prev_file_no"))
+        else:
+            ev = ev.drop("anchor_at", "anchor_file_no").join(prev, "row_key", "left")
         open_ = F.col("prev_at").isNull() | (t_us > F.unix_micros(F.col("prev_at")) + ttl_us)
-        won = _cut(ev.where(open_).groupBy("row_key").agg(F.min(_order_struct()).alias("w")))
+        won = (ev.where(open_).groupBy("row_key").agg(F.min(_order_struct()).alias("w"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
         me = _order_struct()
         after = F.col("w").isNotNull() & (me >= F.col("w"))
         decided.append(ev.join(won, "row_key", "left").select(
@@ -189,7 +186,7 @@ def classify_lines(lines: DataFrame, ledger: DataFrame | None = None,
     winner_file_no, winner_at. Malformed lines carry null key and winner.
     """
     keyed = keyed_lines(lines)
-    decided = classify_events(line_events(lines), ledger, ttl_seconds)
+    decided = decided_events(lines, ledger, ttl_seconds)
     valid = expand_events(decided).select(
         "file_name", "line", "arrived_at", "status", "row_key", "file_no",
         F.col("win_file_no").alias("winner_file_no"), F.col("win_at").alias("winner_at"))
@@ -224,7 +221,7 @@ def dedup_first_seen(lines: DataFrame) -> DataFrame:
 def dedup_with_ttl(lines: DataFrame, ttl_seconds: int = TTL_SECONDS,
                    ledger: DataFrame | None = None) -> DataFrame:
     """Every acceptance of every fingerprint under the TTL rule."""
-    decided = classify_events(line_events(lines), ledger, ttl_seconds)
+    decided = decided_events(lines, ledger, ttl_seconds)
     return decided.where("accepted").select(
         "row_key", "arrived_at", "file_name", "line",
         M.file_no(F.col("file_name")).alias("file_no"))
@@ -293,5 +290,4 @@ def malformed_events(lines: DataFrame) -> DataFrame:
 
 def malformed_lines_table(lines: DataFrame) -> DataFrame:
     """Quarantine rows: file_name, line, arrived_at, reason (repeats kept)."""
-    return (keyed_lines(lines).where(F.col("row_key").isNull())
-            .select("file_name", "line", "arrived_at", "reason"))
+    return M.malformed_lines(lines)

@@ -52,12 +52,13 @@ def daily_dedup_summary(decided: DataFrame, malformed: DataFrame) -> DataFrame:
 
 def accepted_messages(decided: DataFrame, zone: str = "UTC") -> DataFrame:
     """Accepted lines parsed into message-table columns plus arrival data."""
-    acc = M.with_fields(decided.where("accepted"))
-    et = M.event_time(F.col("create_time"), zone)
+    acc = M.with_fields(decided.where("accepted").select("row_key", "file_name", "arrived_at", "line"))
+    acc = acc.withColumn("event_time", M.event_time(F.col("create_time"), zone))
     return acc.select(
         "row_key", "file_name", "arrived_at",
-        "app_name", "phone_id", et.alias("event_time"), "msg", "main_call_no",
-        M.partition_date(et).alias("thedate"), M.file_no(F.col("file_name")).alias("file_no"))
+        "app_name", "phone_id", "event_time", "msg", "main_call_no",
+        M.partition_date(F.col("event_time")).alias("thedate"),
+        M.file_no(F.col("file_name")).alias("file_no"))
 
 
 def sender_daily_volume(decided: DataFrame) -> DataFrame:

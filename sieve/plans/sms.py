@@ -19,6 +19,7 @@ from sieve.operators import sms_reports as R
 from sieve.plans import sms_batch as B
 from sieve.session import scratch_path
 from sieve.sources.tables import read_table
+from sieve.streaming import files as SF
 
 # Ledger expiry is evaluated at the start of the period the lines cover.
 LEDGER_EXPIRY_NOW = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -147,3 +148,23 @@ def ledger_update(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "ledger")
     B.write_ledger(new, path)
     return B.read_ledger(spark, path)
+
+
+def file_fingerprint_summary(lines: DataFrame) -> DataFrame:
+    """A per-file job: lines, valid lines and distinct fingerprints per file.
+
+    Written over all files at once with ``file_name`` as the group key, so it
+    equals running it file by file and unioning the results.
+    """
+    keyed = D.keyed_lines(lines)
+    return (keyed.groupBy("file_name")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count("row_key").alias("valid_lines"),
+                 F.countDistinct("row_key").alias("distinct_keys"))
+            .withColumn("file_no", M.file_no(F.col("file_name"))))
+
+
+def transform_by_file(spark: SparkSession, data_dir: str, fn=file_fingerprint_summary) -> DataFrame:
+    """Apply a per-file job to every non-empty delivered file; union results."""
+    lines = _lines(spark, data_dir).select("file_name", "line", "arrived_at")
+    return SF.transform_by_file(lines, fn)

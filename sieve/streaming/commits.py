@@ -1,0 +1,99 @@
+"""Replay-safe tables written from ``foreachBatch``.
+
+A micro-batch can run more than once (a crash after its writes but before
+the stream commits it replays it). Every row written by a batch carries
+``batch_id`` and a fresh ``attempt`` id, and a batch ends by creating a
+commit marker ``_commits/<batch_id>`` that names its attempt. Creating the
+marker fails if it exists, so at most one attempt per batch is committed.
+
+Readers keep only rows of committed attempts (a semi-join with the markers,
+which are one small row per batch), so rows of an interrupted attempt are
+never seen, and nothing ever has to be deleted. A batch whose marker exists
+is skipped on replay.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BOOKKEEPING = ("batch_id", "attempt")
+
+
+class BatchTables:
+    """Tables under ``root`` written batch by batch, read as committed."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    # -- paths and the Hadoop file system (works for any cluster store)
+    def _path(self, *parts: str):
+        jvm = self.spark._jvm
+        return jvm.org.apache.hadoop.fs.Path("/".join((self.root,) + parts))
+
+    def _fs(self, path):
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def table_path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    # -- batch protocol
+    def new_attempt(self) -> str:
+        return uuid.uuid4().hex
+
+    def is_committed(self, batch_id: int) -> bool:
+        path = self._path("_commits", str(batch_id))
+        return bool(self._fs(path).exists(path))
+
+    def write(self, name: str, df: DataFrame, batch_id: int, attempt: str,
+              partition_by: tuple[str, ...] = ()) -> None:
+        out = df.withColumns({"batch_id": F.lit(batch_id).cast("long"),
+                              "attempt": F.lit(attempt)})
+        if partition_by:
+            # Cluster rows by partition so each partition gets few files.
+            out = out.repartition(*partition_by)
+        writer = out.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.table_path(name))
+
+    def commit(self, batch_id: int, attempt: str) -> bool:
+        """Create the batch's marker; False if another attempt committed."""
+        path = self._path("_commits", str(batch_id))
+        fs = self._fs(path)
+        if fs.exists(path):
+            return False
+        stream = fs.create(path, False)
+        try:
+            stream.writeBytes(attempt)
+        finally:
+            stream.close()
+        return True
+
+    # -- readers
+    def commits(self) -> DataFrame:
+        """(batch_id, attempt) of every committed batch."""
+        path = f"{self.root}/_commits"
+        if not self._fs(self._path("_commits")).exists(self._path("_commits")):
+            schema = T.StructType([T.StructField("batch_id", T.LongType()),
+                                   T.StructField("attempt", T.StringType())])
+            return self.spark.createDataFrame([], schema)
+        marks = self.spark.read.option("lineSep", "\n").text(path)
+        return marks.select(F.col("_metadata.file_name").cast("long").alias("batch_id"),
+                            F.col("value").alias("attempt"))
+
+    def read(self, name: str, schema: T.StructType, with_batch_id: bool = False) -> DataFrame:
+        """Committed rows of table ``name`` (bookkeeping columns dropped,
+        except ``batch_id`` when asked for)."""
+        path = self.table_path(name)
+        full = T.StructType(list(schema.fields) + [
+            T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+        keep = [f.name for f in schema.fields] + (["batch_id"] if with_batch_id else [])
+        if not self._fs(self._path(name)).exists(self._path(name)):
+            return self.spark.createDataFrame([], full).select(*keep)
+        rows = self.spark.read.schema(full).parquet(path)
+        return rows.join(self.commits(), list(BOOKKEEPING), "left_semi").select(*keep)
