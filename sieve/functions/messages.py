@@ -101,13 +101,13 @@ def utc_time_text(seconds: Column) -> Column:
     """
     days = F.floor(seconds / SECONDS_PER_DAY)
     second_of_day = seconds - days * SECONDS_PER_DAY
-    return F.format_string(
+    return F.when(seconds.isNotNull(), F.format_string(
         "%s %02d:%02d:%02d",
         F.date_from_unix_date(days.cast("int")).cast("string"),
         (second_of_day / 3600).cast("int"),
         ((second_of_day % 3600) / 60).cast("int"),
         (second_of_day % 60).cast("int"),
-    )
+    ))
 
 
 def event_time(create_time: Column, zone: str = "UTC") -> Column:
