@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from sieve.functions import messages as M
 from sieve.operators import dedup as D
 
-_ACC = F.col("accepted").cast("long")
+def _acc():
+    return F.col("accepted").cast("long")
 
 
 def _outcomes(decided: DataFrame, malformed: DataFrame) -> DataFrame:
     """file_name, arrived_at, row_key with per-event outcome counts."""
     good = decided.select(
         "file_name", "arrived_at", "row_key",
-        F.col("n").alias("lines"), _ACC.alias("accepted"),
-        (F.col("n") - _ACC).alias("duplicates"), F.lit(0).cast("long").alias("malformed"))
+        F.col("n").alias("lines"), _acc().alias("accepted"),
+        (F.col("n") - _acc()).alias("duplicates"), F.lit(0).cast("long").alias("malformed"))
     bad = malformed.select(
         "file_name", "arrived_at", F.lit(None).cast("string").alias("row_key"),
         F.col("n").alias("lines"), F.lit(0).cast("long").alias("accepted"),
@@ -85,7 +86,7 @@ def resent_files(decided: DataFrame) -> DataFrame:
     """Files with valid lines but no acceptance: every line was already
     accepted from another file or the ledger. Lists where those came from."""
     per_file = (decided.groupBy("file_name")
-                .agg(F.sum("n").alias("valid_lines"), F.sum(_ACC).alias("acc"),
+                .agg(F.sum("n").alias("valid_lines"), F.sum(_acc()).alias("acc"),
                      F.array_sort(F.collect_set("win_file_no")).alias("source_file_nos")))
     return per_file.where(F.col("acc") == 0).select("file_name", "valid_lines", "source_file_nos")
 

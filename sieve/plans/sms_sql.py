@@ -204,3 +204,6 @@ TAG_SOURCE_FILE_SQL = "SELECT file_name, line FROM sms_lines"
 LOAD_DELIMITED_SQL = """SELECT f[1] AS phone_id, f[2] AS create_time, f[3] AS app_name,
        f[4] AS main_call_no, f[5] AS msg
 FROM (SELECT string_split(line, chr(9)) AS f FROM sms_lines)"""
+
+CLASSIFIED_LINES_SQL = f"""WITH RECURSIVE {DECISIONS}
+SELECT file_name, line, arrived_at, status, row_key, file_no, winner_file_no, winner_at FROM classified"""
