@@ -130,50 +130,60 @@ def utc_date(ts: Column) -> Column:
         F.floor(F.unix_micros(ts) / (SECONDS_PER_DAY * 1_000_000)).cast("int"))
 
 
-def with_key_parts(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``_f`` (fields), ``_n`` (field count), ``_blank`` (blank key text).
+def let(value: Column, fn) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``fn``.
 
-    Each is computed once per row in its own projection: written inline, the
-    split would be repeated inside every CASE branch that uses a field.
+    Catalyst inlines aliases into every reference when it merges projections
+    or pushes filters down, so a split used by several expressions would be
+    recomputed for each. A one-element ``transform`` binds it to a lambda
+    variable instead.
     """
-    staged = lines.withColumn("_f", split_line(F.col(line_col)))
-    staged = staged.withColumns({"_n": F.size("_f"), "_k": key_text(F.col("_f"))})
-    return staged.withColumn("_blank", is_blank(F.col("_k")))
+    return F.get(F.transform(F.array(value), fn), 0)
 
 
-def key_from_parts() -> Column:
-    """row_key from the columns of ``with_key_parts``."""
-    return F.when((F.col("_n") >= 5) & ~F.col("_blank"), F.sha1(F.encode(F.col("_k"), "UTF-8")))
+def _key_info(fields: Column) -> Column:
+    text = key_text(fields)
+    blank = is_blank(text)
+    return F.struct(
+        F.when((F.size(fields) >= 5) & ~blank, F.sha1(F.encode(text, "UTF-8"))).alias("row_key"),
+        F.when(F.size(fields) < 5, F.lit(REASON_TOO_FEW)).when(blank, F.lit(REASON_BLANK)).alias("reason"),
+    )
 
 
-def reason_from_parts() -> Column:
-    """Malformed reason from the columns of ``with_key_parts``."""
-    return (F.when(F.col("_n") < 5, F.lit(REASON_TOO_FEW))
-            .when(F.col("_blank"), F.lit(REASON_BLANK)))
+def key_info(line: Column) -> Column:
+    """struct(row_key, reason) of a raw line, splitting it once."""
+    return let(split_line(line), _key_info)
 
 
-def fields_from_parts() -> list[Column]:
-    ok = F.col("_n") >= 5
-    return [F.when(ok, field(F.col("_f"), i)).alias(name) for i, name in enumerate(FIELDS)]
+def _parsed(fields: Column) -> Column:
+    ok = F.size(fields) >= 5
+    info = _key_info(fields)
+    return F.struct(*[F.when(ok, field(fields, i)).alias(name) for i, name in enumerate(FIELDS)],
+                    info["reason"].isNotNull().alias("malformed"))
+
+
+def parsed(line: Column) -> Column:
+    """struct of the five fields (null when too few) and ``malformed``."""
+    return let(split_line(line), _parsed)
 
 
 def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the five message fields (null when the line has too few fields)."""
-    staged = lines.withColumn("_f", split_line(F.col(line_col))).withColumn("_n", F.size("_f"))
-    return staged.select(*lines.columns, *fields_from_parts())
+    return (lines.withColumn("_p", parsed(F.col(line_col)))
+            .select(*lines.columns, *[F.col("_p")[name].alias(name) for name in FIELDS]))
 
 
 def parse_messages(lines: DataFrame) -> DataFrame:
     """Split raw lines into the five fields and flag malformed lines."""
-    parts = with_key_parts(lines)
-    return parts.select("file_name", "line", *fields_from_parts(),
-                        reason_from_parts().isNotNull().alias("malformed"))
+    return (lines.select("file_name", "line", parsed(F.col("line")).alias("_p"))
+            .select("file_name", "line", "_p.*"))
 
 
 def fingerprint_messages(lines: DataFrame) -> DataFrame:
     """row_key per line with at least five fields (null for a blank key)."""
-    parts = with_key_parts(lines)
-    return parts.where(F.col("_n") >= 5).select("file_name", "line", key_from_parts().alias("row_key"))
+    return (lines.select("file_name", "line", key_info(F.col("line")).alias("_i"))
+            .where(F.col("_i.reason").isNull() | (F.col("_i.reason") == REASON_BLANK))
+            .select("file_name", "line", F.col("_i.row_key").alias("row_key")))
 
 
 def derive_file_no(lines: DataFrame) -> DataFrame:
@@ -194,6 +204,6 @@ def format_event_time(lines: DataFrame, zone: str = "UTC") -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot be fingerprinted, each with its reason."""
-    parts = with_key_parts(lines)
-    return (parts.select("file_name", "line", "arrived_at", reason_from_parts().alias("reason"))
+    return (lines.select("file_name", "line", "arrived_at",
+                         key_info(F.col("line"))["reason"].alias("reason"))
             .where(F.col("reason").isNotNull()))

@@ -62,9 +62,18 @@ def _order_struct(prefix: str = "") -> Column:
 
 def keyed_lines(lines: DataFrame) -> DataFrame:
     """file_name, line, arrived_at with row_key (null when malformed) and reason."""
-    parts = M.with_key_parts(lines.select("file_name", "line", "arrived_at"))
-    return parts.select("file_name", "line", "arrived_at",
-                        M.key_from_parts().alias("row_key"), M.reason_from_parts().alias("reason"))
+    return (spread(lines).select("file_name", "line", "arrived_at", M.key_info(F.col("line")).alias("_i"))
+            .select("file_name", "line", "arrived_at", "_i.row_key", "_i.reason"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread input that arrives in fewer partitions than the cluster has
+    cores (e.g. one large Parquet row group) before per-row parsing; a
+    table stored as many files is left as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def line_events(lines: DataFrame) -> DataFrame:
@@ -74,8 +83,12 @@ def line_events(lines: DataFrame) -> DataFrame:
     information dedup needs while partial aggregation collapses repeats
     before the shuffle.
     """
-    return (keyed_lines(lines).where(F.col("row_key").isNotNull())
-            .groupBy("row_key", *_ORDER).agg(F.count(F.lit(1)).alias("n")))
+    # The key is carried as an aggregate (identical rows share it), so the
+    # validity filter stays above the shuffle instead of being pushed into
+    # the scan with the whole key expression.
+    events = (keyed_lines(lines).groupBy(*_ORDER)
+              .agg(F.count(F.lit(1)).alias("n"), F.max("row_key").alias("row_key")))
+    return events.where(F.col("row_key").isNotNull()).select("row_key", *_ORDER, "n")
 
 
 def classify_events(events: DataFrame, ledger: DataFrame | None = None,
@@ -209,9 +222,11 @@ def dedup_first_seen(lines: DataFrame) -> DataFrame:
     One partially aggregated group-by: ``min`` of the ordering struct picks
     the first copy and ``count`` gives the number of valid copies.
     """
-    first = (keyed_lines(lines).where(F.col("row_key").isNotNull())
-             .groupBy("row_key")
-             .agg(F.min(_order_struct()).alias("w"), F.count(F.lit(1)).alias("copies")))
+    # count(row_key) is 0 only for the group of malformed lines (null key);
+    # filtering on it keeps the filter above the aggregation.
+    first = (keyed_lines(lines).groupBy("row_key")
+             .agg(F.min(_order_struct()).alias("w"), F.count("row_key").alias("copies"))
+             .where(F.col("copies") > 0))
     return first.select(
         "row_key", F.col("w.file_name").alias("file_name"),
         M.file_no(F.col("w.file_name")).alias("file_no"),
