@@ -17,31 +17,29 @@ How the TTL fold is distributed
 -------------------------------
 The rule is a sequential fold per key (each decision depends on the last
 *acceptance*, not the last copy), so neither ``lag`` nor session windows give
-it. Collecting each key's arrivals into one array would put an unbounded group
-in one task. Instead, time is cut per key into slices of exactly one TTL,
-anchored at the key's first acceptance:
+it. Time is cut per key into slices of exactly one TTL, anchored at the
+key's first acceptance:
 
 * a slice holds at most one acceptance (two acceptances are more than a TTL
   apart), and
 * the acceptance of slice ``k`` depends only on the acceptance of slice
   ``k - 1`` (anything older has expired before slice ``k`` starts).
 
-Slice 0 is decided in one pass for every key (its acceptance is the anchor).
-Later slices, which only hold keys whose copies span more than one TTL, are
-decided by one partial aggregation (and, from slice 2 on, one join) per
-slice. The number of rounds is bounded by the time span of the data divided
-by the TTL, not by the data volume, and every step is a shuffle join or a
-partially aggregated group-by, which adaptive execution splits when one key
-is hot.
+So the fold is a short chain of per-key aggregates: the winner of slice
+``k`` is the key's first slice-``k`` event more than a TTL after the winner of
+slice ``k - 1``. The chain length is bounded by the time span of the data
+divided by the TTL, not by its volume, and each link is a window column over
+the key's events, computed in the same stage after a single shuffle by key.
 
-Identical lines are collapsed to one *event* with a multiplicity ``n`` before
-any shuffle by key, so a burst of repeated rows costs one row per map task.
+Identical lines are collapsed to one *event* with a multiplicity ``n`` by a
+partially aggregated group-by before the shuffle by key, so a burst of
+repeated rows costs one row per map task, and a key's events are bounded by
+the files it appears in rather than by its copies.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sieve.functions import messages as M
@@ -91,89 +89,84 @@ def line_events(lines: DataFrame) -> DataFrame:
     return events.where(F.col("row_key").isNotNull()).select("row_key", *_ORDER, "n")
 
 
+def slice_bound(lines: DataFrame, ttl_seconds: int = TTL_SECONDS) -> int:
+    """How many slices after slice 0 a key can reach in ``lines``.
+
+    A key's anchor is at most one TTL before its first line, so no line lies
+    beyond slice ``(latest - earliest) / TTL + 1``. One scan of the arrival
+    column (Parquet reads nothing else).
+    """
+    lo, hi = lines.agg(F.min("arrived_at"), F.max("arrived_at")).first()
+    if lo is None:
+        return 0
+    return int((hi - lo).total_seconds() // ttl_seconds) + 1
+
+
 def classify_events(events: DataFrame, ledger: DataFrame | None = None,
-                    ttl_seconds: int = TTL_SECONDS) -> DataFrame:
+                    ttl_seconds: int = TTL_SECONDS, slices: int | None = None) -> DataFrame:
     """Decide every event; see the module docstring for the rule.
 
     ``events``: row_key, arrived_at, file_name, line, n.
     ``ledger``: row_key, file_no, accepted_at, one row per key.
+    ``slices``: bound on the slices after slice 0 (``slice_bound``).
 
     Returns the events with ``accepted`` (this event holds an acceptance;
     only one of its ``n`` copies is accepted), and ``win_file_no`` /
     ``win_at``: the acceptance in force for its duplicate copies.
 
-    The events, tagged with their slice, are persisted once (memory, then
-    disk), and so are the per-slice winners (one row per key that accepts in
-    that slice). Lost blocks are recomputed from lineage, whose length is
-    bounded by the number of slices, i.e. by the time span over the TTL.
+    Plan: one shuffle of the events by ``row_key`` (plus the ledger's, when
+    it is not broadcast), then window columns over each key's events, all in
+    the same stage: the key's first event, its anchor, and one winner column
+    per slice, each computed from the previous one.
     """
+    if slices is None:
+        slices = slice_bound(events, ttl_seconds)
     ttl_us = int(ttl_seconds) * 1_000_000
     t_us = F.unix_micros(F.col("arrived_at"))
+    per_key = Window.partitionBy("row_key")
+    me = _order_struct()
 
-    first = events.groupBy("row_key").agg(F.min(_order_struct()).alias("first"))
+    ev = events.repartition("row_key")
     if ledger is not None:
         led = ledger.select("row_key", F.col("file_no").alias("led_file_no"),
                             F.col("accepted_at").alias("led_at"))
-        first = first.join(led, "row_key", "left")
-        ledger_live = (F.col("led_at").isNotNull()
-                       & (F.unix_micros(F.col("first.arrived_at"))
-                          <= F.unix_micros(F.col("led_at")) + ttl_us))
+        ev = ev.join(led, "row_key", "left")
     else:
-        first = first.withColumns({"led_file_no": F.lit(None).cast("string"),
-                                   "led_at": F.lit(None).cast("timestamp")})
-        ledger_live = F.lit(False)
+        ev = ev.withColumns({"led_file_no": F.lit(None).cast("string"),
+                             "led_at": F.lit(None).cast("timestamp")})
 
+    ev = ev.withColumn("first", F.min(me).over(per_key))
+    live = (F.col("led_at").isNotNull()
+            & (F.unix_micros(F.col("first.arrived_at")) <= F.unix_micros(F.col("led_at")) + ttl_us))
     # The anchor is the key's acceptance in slice 0: a live ledger entry,
     # else the key's first event.
-    anchors = first.select(
-        "row_key",
-        ledger_live.alias("anchor_is_ledger"),
-        F.when(ledger_live, F.col("led_at")).otherwise(F.col("first.arrived_at")).alias("anchor_at"),
-        F.when(ledger_live, F.col("led_file_no"))
-        .otherwise(M.file_no(F.col("first.file_name"))).alias("anchor_file_no"),
-        F.col("first").alias("first"),
-    )
-
-    sliced = (events.join(anchors, "row_key")
-              .withColumn("slice", F.floor((t_us - F.unix_micros(F.col("anchor_at"))) / F.lit(ttl_us)))
-              .persist(StorageLevel.MEMORY_AND_DISK))
-
-    is_first = (~F.col("anchor_is_ledger")) & (_order_struct() == F.col("first"))
-    decided = [sliced.where(F.col("slice") == 0).select(
-        "row_key", *_ORDER, "n",
-        is_first.alias("accepted"),
-        F.col("anchor_file_no").alias("win_file_no"),
-        F.col("anchor_at").alias("win_at"),
-    )]
-
-    last_slice = sliced.agg(F.max("slice")).first()[0] or 0
-    prev = None
-    for k in range(1, int(last_slice) + 1):
-        ev = sliced.where(F.col("slice") == k).select("row_key", *_ORDER, "n", "anchor_at", "anchor_file_no")
-        if prev is None:
-            # Slice 1: the acceptance in force is the anchor itself.
-            ev = ev.select("row_key", *_ORDER, "n", F.col("anchor_at").alias("prev_at"),
-                           F.col("anchor_file_no").alias("prev_file_no"))
-        else:
-            ev = ev.drop("anchor_at", "anchor_file_no").join(prev, "row_key", "left")
-        open_ = F.col("prev_at").isNull() | (t_us > F.unix_micros(F.col("prev_at")) + ttl_us)
-        won = (ev.where(open_).groupBy("row_key").agg(F.min(_order_struct()).alias("w"))
-               .persist(StorageLevel.MEMORY_AND_DISK))
-        me = _order_struct()
-        after = F.col("w").isNotNull() & (me >= F.col("w"))
-        decided.append(ev.join(won, "row_key", "left").select(
-            "row_key", *_ORDER, "n",
-            (F.col("w").isNotNull() & (me == F.col("w"))).alias("accepted"),
-            F.when(after, M.file_no(F.col("w.file_name"))).otherwise(F.col("prev_file_no")).alias("win_file_no"),
-            F.when(after, F.col("w.arrived_at")).otherwise(F.col("prev_at")).alias("win_at"),
-        ))
-        prev = won.select("row_key", F.col("w.arrived_at").alias("prev_at"),
-                          M.file_no(F.col("w.file_name")).alias("prev_file_no"))
-
-    out = decided[0]
-    for part in decided[1:]:
-        out = out.unionByName(part)
-    return out
+    ev = ev.withColumns({
+        "anchor_is_ledger": live,
+        "w0_at": F.when(live, F.col("led_at")).otherwise(F.col("first.arrived_at")),
+        "w0_no": F.when(live, F.col("led_file_no")).otherwise(M.file_no(F.col("first.file_name"))),
+    })
+    ev = ev.withColumn("slice", F.floor((t_us - F.unix_micros(F.col("w0_at"))) / F.lit(ttl_us)))
+
+    # Winner of slice k: the key's first slice-k event more than a TTL after
+    # the winner of slice k - 1 (any slice-k event if that slice had none).
+    for k in range(1, int(slices) + 1):
+        prev_at = F.col(f"w{k - 1}_at")
+        open_ = (F.col("slice") == k) & (prev_at.isNull() | (t_us > F.unix_micros(prev_at) + ttl_us))
+        ev = ev.withColumn(f"w{k}", F.min(F.when(open_, me)).over(per_key))
+        ev = ev.withColumns({f"w{k}_at": F.col(f"w{k}.arrived_at"),
+                             f"w{k}_no": M.file_no(F.col(f"w{k}.file_name"))})
+
+    accepted = (~F.col("anchor_is_ledger")) & (F.col("slice") == 0) & (me == F.col("first"))
+    win_at = F.col("w0_at")
+    win_no = F.col("w0_no")
+    for k in range(1, int(slices) + 1):
+        here, won = F.col("slice") == k, F.col(f"w{k}")
+        after = won.isNotNull() & (me >= won)
+        accepted = accepted | (here & won.isNotNull() & (me == won))
+        win_at = F.when(here & after, F.col(f"w{k}_at")).when(here, F.col(f"w{k - 1}_at")).otherwise(win_at)
+        win_no = F.when(here & after, F.col(f"w{k}_no")).when(here, F.col(f"w{k - 1}_no")).otherwise(win_no)
+    return ev.select("row_key", *_ORDER, "n", accepted.alias("accepted"),
+                     win_no.alias("win_file_no"), win_at.alias("win_at"))
 
 
 def expand_events(decided: DataFrame) -> DataFrame:
@@ -293,7 +286,8 @@ def update_ledger(decided: DataFrame, ledger: DataFrame | None) -> DataFrame:
 def decided_events(lines: DataFrame, ledger: DataFrame | None = None,
                    ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     """Valid lines collapsed to events and decided under the TTL rule."""
-    return classify_events(line_events(lines), ledger, ttl_seconds)
+    return classify_events(line_events(lines), ledger, ttl_seconds,
+                           slice_bound(lines, ttl_seconds))
 
 
 def malformed_events(lines: DataFrame) -> DataFrame:
