@@ -74,19 +74,29 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def line_events(lines: DataFrame) -> DataFrame:
-    """Distinct valid lines with their multiplicity ``n``.
+def line_groups(lines: DataFrame) -> DataFrame:
+    """Distinct lines with multiplicity ``n``, key and malformed reason.
 
-    Identical rows share a key, so grouping by the full row keeps all the
-    information dedup needs while partial aggregation collapses repeats
-    before the shuffle.
+    Identical rows share key and reason, so both are carried as aggregates:
+    partial aggregation collapses repeats before the shuffle, and filters on
+    key or reason stay above it (on a computed column they would be pushed
+    into the scan together with the whole key expression).
     """
-    # The key is carried as an aggregate (identical rows share it), so the
-    # validity filter stays above the shuffle instead of being pushed into
-    # the scan with the whole key expression.
-    events = (keyed_lines(lines).groupBy(*_ORDER)
-              .agg(F.count(F.lit(1)).alias("n"), F.max("row_key").alias("row_key")))
-    return events.where(F.col("row_key").isNotNull()).select("row_key", *_ORDER, "n")
+    return (keyed_lines(lines).groupBy(*_ORDER)
+            .agg(F.count(F.lit(1)).alias("n"), F.max("row_key").alias("row_key"),
+                 F.max("reason").alias("reason")))
+
+
+def line_events(lines: DataFrame) -> DataFrame:
+    """Distinct valid lines: row_key, arrived_at, file_name, line, n."""
+    return (line_groups(lines).where(F.col("row_key").isNotNull())
+            .select("row_key", *_ORDER, "n"))
+
+
+def repeat_rows(df: DataFrame) -> DataFrame:
+    """One row per copy: each row repeated ``n`` times (``n`` dropped)."""
+    return (df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
+            .drop("_copy", "n"))
 
 
 def slice_bound(lines: DataFrame, ttl_seconds: int = TTL_SECONDS) -> int:
@@ -191,12 +201,11 @@ def classify_lines(lines: DataFrame, ledger: DataFrame | None = None,
     Columns: file_name, line, arrived_at, status, row_key, file_no,
     winner_file_no, winner_at. Malformed lines carry null key and winner.
     """
-    keyed = keyed_lines(lines)
     decided = decided_events(lines, ledger, ttl_seconds)
     valid = expand_events(decided).select(
         "file_name", "line", "arrived_at", "status", "row_key", "file_no",
         F.col("win_file_no").alias("winner_file_no"), F.col("win_at").alias("winner_at"))
-    bad = keyed.where(F.col("row_key").isNull()).select(
+    bad = repeat_rows(malformed_events(lines)).select(
         "file_name", "line", "arrived_at", F.lit(MALFORMED).alias("status"),
         F.lit(None).cast("string").alias("row_key"),
         M.file_no(F.col("file_name")).alias("file_no"),
@@ -249,11 +258,12 @@ def unseen_messages(lines: DataFrame, ledger: DataFrame,
     the liveness test as a join condition: only the key and time of the
     ledger are read.
     """
-    keyed = keyed_lines(lines).where(F.col("row_key").isNotNull()).alias("l")
+    events = line_events(lines).alias("l")
     led = ledger.select("row_key", "accepted_at").alias("g")
     cond = ((F.col("l.row_key") == F.col("g.row_key"))
             & live_ledger_condition(F.col("l.arrived_at"), F.col("g.accepted_at"), ttl_seconds))
-    return keyed.join(led, cond, "left_anti").select("file_name", "line", "arrived_at", "row_key")
+    kept = events.join(led, cond, "left_anti")
+    return repeat_rows(kept).select("file_name", "line", "arrived_at", "row_key")
 
 
 def duplicate_report(classified: DataFrame) -> DataFrame:
@@ -292,11 +302,10 @@ def decided_events(lines: DataFrame, ledger: DataFrame | None = None,
 
 def malformed_events(lines: DataFrame) -> DataFrame:
     """Malformed lines collapsed to (file_name, line, arrived_at, reason, n)."""
-    return (keyed_lines(lines).where(F.col("row_key").isNull())
-            .groupBy("file_name", "line", "arrived_at", "reason")
-            .agg(F.count(F.lit(1)).alias("n")))
+    return (line_groups(lines).where(F.col("reason").isNotNull())
+            .select("file_name", "line", "arrived_at", "reason", "n"))
 
 
 def malformed_lines_table(lines: DataFrame) -> DataFrame:
     """Quarantine rows: file_name, line, arrived_at, reason (repeats kept)."""
-    return M.malformed_lines(lines)
+    return repeat_rows(malformed_events(lines)).select("file_name", "line", "arrived_at", "reason")

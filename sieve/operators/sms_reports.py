@@ -96,7 +96,7 @@ def approx_distinct_messages_daily(lines: DataFrame, rsd: float = 0.01) -> DataF
 
     Memory per group is fixed by ``rsd`` whatever the number of keys.
     """
-    keyed = D.keyed_lines(lines).where(F.col("row_key").isNotNull())
+    keyed = D.line_events(lines)
     return (keyed.groupBy(M.utc_date(F.col("arrived_at")).alias("arrival_date"))
             .agg(F.approx_count_distinct("row_key", rsd).alias("est_keys")))
 
@@ -109,8 +109,8 @@ def approx_top_senders(lines: DataFrame, report_share: float = 0.045) -> DataFra
     cheapest way to get them. The share threshold sits between the shares
     that must and must not be reported.
     """
-    valid = M.with_fields(D.keyed_lines(lines).where(F.col("row_key").isNotNull()))
-    counts = valid.groupBy("main_call_no").agg(F.count(F.lit(1)).alias("est_lines"))
+    valid = M.with_fields(D.line_events(lines))
+    counts = valid.groupBy("main_call_no").agg(F.sum("n").alias("est_lines"))
     # The total is one scalar: a global count, fetched once.
-    total = valid.agg(F.count(F.lit(1))).first()[0]
+    total = valid.agg(F.sum("n")).first()[0]
     return counts.where(F.col("est_lines") >= F.lit(total * report_share))
