@@ -77,19 +77,20 @@ def spread(df: DataFrame) -> DataFrame:
 def line_groups(lines: DataFrame) -> DataFrame:
     """Distinct lines with multiplicity ``n``, key and malformed reason.
 
-    Identical rows share key and reason, so both are carried as aggregates:
-    partial aggregation collapses repeats before the shuffle, and filters on
-    key or reason stay above it (on a computed column they would be pushed
-    into the scan together with the whole key expression).
+    Identical rows share key and reason, so grouping by them as well changes
+    nothing, and the aggregation keeps only fixed-width counters (hash
+    aggregation, partially applied before the shuffle). Valid and malformed
+    lines are told apart by ``n_keyed`` (copies with a key), an aggregate
+    output: a filter on the key itself would be pushed into the scan
+    together with the whole key expression.
     """
-    return (keyed_lines(lines).groupBy(*_ORDER)
-            .agg(F.count(F.lit(1)).alias("n"), F.max("row_key").alias("row_key"),
-                 F.max("reason").alias("reason")))
+    return (keyed_lines(lines).groupBy("row_key", "reason", *_ORDER)
+            .agg(F.count(F.lit(1)).alias("n"), F.count("row_key").alias("n_keyed")))
 
 
 def line_events(lines: DataFrame) -> DataFrame:
     """Distinct valid lines: row_key, arrived_at, file_name, line, n."""
-    return (line_groups(lines).where(F.col("row_key").isNotNull())
+    return (line_groups(lines).where(F.col("n_keyed") > 0)
             .select("row_key", *_ORDER, "n"))
 
 
@@ -150,31 +151,35 @@ def classify_events(events: DataFrame, ledger: DataFrame | None = None,
             & (F.unix_micros(F.col("first.arrived_at")) <= F.unix_micros(F.col("led_at")) + ttl_us))
     # The anchor is the key's acceptance in slice 0: a live ledger entry,
     # else the key's first event.
+    w0_at = F.when(live, F.col("led_at")).otherwise(F.col("first.arrived_at"))
     ev = ev.withColumns({
         "anchor_is_ledger": live,
-        "w0_at": F.when(live, F.col("led_at")).otherwise(F.col("first.arrived_at")),
+        "w0_at": w0_at,
         "w0_no": F.when(live, F.col("led_file_no")).otherwise(M.file_no(F.col("first.file_name"))),
+        "slice": F.floor((t_us - F.unix_micros(w0_at)) / F.lit(ttl_us)),
     })
-    ev = ev.withColumn("slice", F.floor((t_us - F.unix_micros(F.col("w0_at"))) / F.lit(ttl_us)))
 
     # Winner of slice k: the key's first slice-k event more than a TTL after
     # the winner of slice k - 1 (any slice-k event if that slice had none).
+    def won_at(k):
+        return F.col("w0_at") if k == 0 else F.col(f"w{k}.arrived_at")
+
+    def won_no(k):
+        return F.col("w0_no") if k == 0 else M.file_no(F.col(f"w{k}.file_name"))
+
     for k in range(1, int(slices) + 1):
-        prev_at = F.col(f"w{k - 1}_at")
+        prev_at = won_at(k - 1)
         open_ = (F.col("slice") == k) & (prev_at.isNull() | (t_us > F.unix_micros(prev_at) + ttl_us))
         ev = ev.withColumn(f"w{k}", F.min(F.when(open_, me)).over(per_key))
-        ev = ev.withColumns({f"w{k}_at": F.col(f"w{k}.arrived_at"),
-                             f"w{k}_no": M.file_no(F.col(f"w{k}.file_name"))})
 
     accepted = (~F.col("anchor_is_ledger")) & (F.col("slice") == 0) & (me == F.col("first"))
-    win_at = F.col("w0_at")
-    win_no = F.col("w0_no")
+    win_at, win_no = won_at(0), won_no(0)
     for k in range(1, int(slices) + 1):
         here, won = F.col("slice") == k, F.col(f"w{k}")
         after = won.isNotNull() & (me >= won)
         accepted = accepted | (here & won.isNotNull() & (me == won))
-        win_at = F.when(here & after, F.col(f"w{k}_at")).when(here, F.col(f"w{k - 1}_at")).otherwise(win_at)
-        win_no = F.when(here & after, F.col(f"w{k}_no")).when(here, F.col(f"w{k - 1}_no")).otherwise(win_no)
+        win_at = F.when(here & after, won_at(k)).when(here, won_at(k - 1)).otherwise(win_at)
+        win_no = F.when(here & after, won_no(k)).when(here, won_no(k - 1)).otherwise(win_no)
     return ev.select("row_key", *_ORDER, "n", accepted.alias("accepted"),
                      win_no.alias("win_file_no"), win_at.alias("win_at"))
 
@@ -302,7 +307,7 @@ def decided_events(lines: DataFrame, ledger: DataFrame | None = None,
 
 def malformed_events(lines: DataFrame) -> DataFrame:
     """Malformed lines collapsed to (file_name, line, arrived_at, reason, n)."""
-    return (line_groups(lines).where(F.col("reason").isNotNull())
+    return (line_groups(lines).where(F.col("n_keyed") == 0)
             .select("file_name", "line", "arrived_at", "reason", "n"))
 
 
