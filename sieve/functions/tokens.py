@@ -38,8 +38,10 @@ def mentions(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(MENTION_REGEX), 1)
 
 
-def words(line: Column) -> Column:
-    """Words of a line (see module docstring); empty array for space-only lines."""
+def words(line: Column, drop_empty: bool = False) -> Column:
+    """Words of a line (see module docstring); empty array for space-only
+    lines. ``drop_empty`` also drops the empty words."""
     trimmed = F.regexp_replace(line, " +$", "")
-    return F.when(line.rlike("^ +$"), F.array().cast("array<string>")).otherwise(
+    out = F.when(line.rlike("^ +$"), F.array().cast("array<string>")).otherwise(
         F.split(trimmed, " ", -1))
+    return F.filter(out, lambda w: w != "") if drop_empty else out

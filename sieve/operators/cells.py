@@ -125,12 +125,20 @@ def scan_version_range(cells: DataFrame, min_version: int, max_version: int) ->
                                     & (F.col("version") < F.lit(max_version))))
 
 
-def get_latest_column(cells: DataFrame, keys: DataFrame, family: str, qualifier: str,
+def get_latest_column(cells: DataFrame, keys: DataFrame, family: str | None, qualifier: str | None,
                       key_col: str = "phone_id") -> DataFrame:
     """For every key with a stored cell at family:qualifier, its newest
-    version and value. Keys without one give no row."""
-    newest = newest_cells(cells.where(family_is(family) & (F.col("qualifier") == qualifier)))
+    version and value. Keys without one give no row.
+
+    When family or qualifier is empty, every column of every family is
+    returned instead (one row per key and coordinate, with family and
+    qualifier columns).
+    """
     wanted = keys.select(F.col(key_col).alias("row_key")).distinct()
+    if not family or not qualifier:
+        return (newest_cells(cells.join(wanted, "row_key", "left_semi"))
+                .withColumnRenamed("row_key", key_col))
+    newest = newest_cells(cells.where(family_is(family) & (F.col("qualifier") == qualifier)))
     return (newest.join(wanted, "row_key", "left_semi")
             .select(F.col("row_key").alias(key_col), "version", "value"))
 
@@ -275,9 +283,15 @@ def latest_labels(cells: DataFrame, family: str = DEFAULT_FAMILY) -> DataFrame:
 
 
 def pairs_to_cells(pairs: DataFrame, key_col: str, value_col: str, family: str,
-                   qualifier: str, version: Column | int) -> DataFrame:
-    """Key/value pairs as cells of one column; null values write nothing."""
-    ver = version if isinstance(version, Column) else F.lit(version).cast("bigint")
+                   qualifier: str, version: Column | int | None = None) -> DataFrame:
+    """Key/value pairs as cells of one column; null values write nothing.
+
+    ``version`` defaults to the write time in epoch milliseconds.
+    """
+    if version is None:
+        ver = F.unix_millis(F.current_timestamp())
+    else:
+        ver = version if isinstance(version, Column) else F.lit(version).cast("bigint")
     return (pairs.where(F.col(value_col).isNotNull())
             .select(F.col(key_col).alias("row_key"), F.lit(family).alias("family"),
                     F.lit(qualifier).alias("qualifier"), ver.cast("bigint").alias("version"),
@@ -285,14 +299,17 @@ def pairs_to_cells(pairs: DataFrame, key_col: str, value_col: str, family: str,
 
 
 def entities_to_cells(entities_df: DataFrame, family: str = DEFAULT_FAMILY,
-                      map_col: str = "entity") -> DataFrame:
+                      map_col: str = "entity", null_value: str | None = None) -> DataFrame:
     """One cell per (row_key, version, attribute) of attribute maps.
 
-    Null and empty maps and null values write nothing; identical rows count
-    once; of differing values for one cell the greatest (binary) is kept.
+    Null and empty maps write nothing; a null value writes nothing unless
+    ``null_value`` gives a replacement. Identical rows count once; of
+    differing values for one cell the greatest (binary) is kept.
     """
     exploded = entities_df.select("row_key", "version",
                                   F.explode(F.col(map_col)).alias("qualifier", "value"))
+    if null_value is not None:
+        exploded = exploded.withColumn("value", F.coalesce(F.col("value"), F.lit(null_value)))
     return (exploded.where(F.col("value").isNotNull())
             .groupBy("row_key", "version", "qualifier")
             .agg(F.max("value").alias("value"))

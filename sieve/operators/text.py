@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from sieve.functions import tokens as T
 
 
-def word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def word_count(lines: DataFrame, line_col: str = "line", drop_empty: bool = False) -> DataFrame:
     """Occurrences of every word over all lines (case-sensitive)."""
-    return (lines.select(F.explode(T.words(F.col(line_col))).alias("word"))
+    return (lines.select(F.explode(T.words(F.col(line_col), drop_empty)).alias("word"))
             .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
 
 

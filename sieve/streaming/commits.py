@@ -54,8 +54,9 @@ class BatchTables:
         out = df.withColumns({"batch_id": F.lit(batch_id).cast("long"),
                               "attempt": F.lit(attempt)})
         if partition_by:
-            # Cluster rows by partition so each partition gets few files.
-            out = out.repartition(*partition_by)
+            # Cluster rows by partition (few files each); adaptive execution
+            # splits a partition holding a large share of the rows.
+            out = out.hint("rebalance", *partition_by)
         writer = out.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -92,3 +92,25 @@ def test_table_to_cells_round_trips_through_entities(spark):
     cells = C.table_to_cells(t, "phone_id", ["tag", "city", "score"], F.col("v"))
     ents = C.entities(cells.withColumn("write_seq", F.lit(1)))
     assert _maps(ents) == {("p1", 1000): {"tag": "vip", "score": "5"}}
+
+
+def test_latest_column_without_family_gives_every_column(spark):
+    cells = _cells(spark, [("p1", "default", "a", 1, "x", 1), ("p1", "stats", "b", 2, "y", 2),
+                           ("p1", "stats", "b", 3, "z", 3), ("p2", "default", "a", 1, "w", 4)])
+    keys = spark.createDataFrame([("p1",)], "phone_id string")
+    got = sorted(tuple(r) for r in C.get_latest_column(cells, keys, None, None).collect())
+    assert got == [("p1", "default", "a", 1, "x"), ("p1", "stats", "b", 3, "z")]
+
+
+def test_null_value_replacement(spark):
+    ents = spark.createDataFrame([("r", 1, {"a": None})], "row_key string, version bigint, entity map<string,string>")
+    got = [tuple(r) for r in C.entities_to_cells(ents, null_value="").collect()]
+    assert got == [("r", "default", "a", 1, "")]
+
+
+def test_pairs_default_version_is_write_time(spark):
+    import time
+    pairs = spark.createDataFrame([("k", "v")], "k string, v string")
+    before = int(time.time() * 1000)
+    got = C.pairs_to_cells(pairs, "k", "v", "default", "q").collect()[0]
+    assert got.version >= before - 1000

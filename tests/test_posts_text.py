@@ -42,3 +42,8 @@ def test_users_in_place_trims_and_ignores_case(spark):
 def test_word_count_spaces(spark):
     lines = spark.createDataFrame([(" a  b  ",), ("",), ("   ",), ("x\ty",)], "line string")
     assert dict(X.word_count(lines).collect()) == {"": 3, "a": 1, "b": 1, "x\ty": 1}
+
+
+def test_word_count_drop_empty(spark):
+    lines = spark.createDataFrame([(" a  b  ",), ("",)], "line string")
+    assert dict(X.word_count(lines, drop_empty=True).collect()) == {"a": 1, "b": 1}
