@@ -54,11 +54,22 @@ def stream_post_text(spark: SparkSession, folder: str, out: str, checkpoint: str
     return spark.read.schema(POST_TEXT_SCHEMA).parquet(out)
 
 
-def running_hashtag_counts(feed: DataFrame) -> DataFrame:
+def running_hashtag_counts(feed: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
     """Cumulative uses per hashtag over valid posts; a re-delivered id counts
-    once (the id set lives in the state store)."""
+    once.
+
+    The seen ids live in the state store. With ``redelivery_horizon`` (e.g.
+    '7 days') ids are forgotten once receipt time has moved that far past
+    them, which bounds the state; without it every id is kept, which is
+    exact whatever the delay between deliveries.
+    """
     valid = J.with_parsed(feed).where(F.col("valid") & F.rtrim(F.col("payload")).endswith("}"))
-    posts = valid.select(F.col("j.id").alias("id"), F.col("j.text").alias("text")).dropDuplicates(["id"])
+    posts = valid.select(F.col("j.id").alias("id"), F.col("j.text").alias("text"), "received_at")
+    if redelivery_horizon:
+        posts = (posts.withWatermark("received_at", redelivery_horizon)
+                 .dropDuplicatesWithinWatermark(["id"]))
+    else:
+        posts = posts.dropDuplicates(["id"])
     return (posts.select(F.explode(TK.hashtags(F.col("text"))).alias("hashtag"))
             .groupBy("hashtag").agg(F.count(F.lit(1)).alias("uses")))
 
@@ -82,8 +93,9 @@ class TopHashtagStream:
         self.tables.commit(batch_id, attempt)
 
     def run(self, folder: str, checkpoint: str, available_now: bool = True,
-            max_files_per_trigger: int | None = None):
-        counts = running_hashtag_counts(read_feed(self.spark, folder, max_files_per_trigger))
+            max_files_per_trigger: int | None = None, redelivery_horizon: str | None = None):
+        counts = running_hashtag_counts(read_feed(self.spark, folder, max_files_per_trigger),
+                                        redelivery_horizon)
         writer = (counts.writeStream.outputMode("complete").foreachBatch(self.process_batch)
                   .option("checkpointLocation", checkpoint))
         if available_now:
