@@ -168,3 +168,12 @@ def transform_by_file(spark: SparkSession, data_dir: str, fn=file_fingerprint_su
     """Apply a per-file job to every non-empty delivered file; union results."""
     lines = _lines(spark, data_dir).select("file_name", "line", "arrived_at")
     return SF.transform_by_file(lines, fn)
+
+
+def sms_dedup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch form of the main job: classify every line against the ledger and
+    publish decisions, messages, duplicates, quarantine and the new ledger
+    under a fresh folder; returns the decisions table."""
+    out = scratch_path(spark, "dedup-batch")
+    paths = B.run_sms_batch(spark, _lines(spark, data_dir), _ledger(spark, data_dir), out)
+    return spark.read.parquet(paths["decisions"])
