@@ -35,8 +35,12 @@ REASON_BLANK = "blank_key"
 
 
 def split_line(line: Column) -> Column:
-    """Array of fields: trailing tabs dropped, then split on every tab."""
-    return F.split(F.regexp_replace(line, r"\t+$", ""), "\t", -1)
+    """Array of fields: trailing tabs dropped, then split on every tab.
+
+    ``rtrim`` with a tab works on the stored UTF-8 bytes; a regular
+    expression would decode every line first.
+    """
+    return F.split(F.rtrim(line, F.lit("\t")), "\t", -1)
 
 
 def field(fields: Column, i: int) -> Column:
@@ -67,13 +71,13 @@ def malformed_reason(fields: Column) -> Column:
 
 
 def fingerprint(fields: Column, separator: str = "") -> Column:
-    """Lower-case hex SHA-1 of the UTF-8 key text; null when it is blank.
+    """Lower-case hex SHA-1 of the UTF-8 key text (strings are stored as
+    UTF-8, so the cast to binary is the encoding); null when it is blank.
 
     Null also for lines with fewer than five fields.
     """
     text = key_text(fields, separator)
-    return F.when((F.size(fields) >= 5) & ~is_blank(text),
-                  F.sha1(F.encode(text, "UTF-8")))
+    return F.when((F.size(fields) >= 5) & ~is_blank(text), F.sha1(text.cast("binary")))
 
 
 def file_no(file_name: Column) -> Column:
@@ -145,7 +149,7 @@ def _key_info(fields: Column) -> Column:
     text = key_text(fields)
     blank = is_blank(text)
     return F.struct(
-        F.when((F.size(fields) >= 5) & ~blank, F.sha1(F.encode(text, "UTF-8"))).alias("row_key"),
+        F.when((F.size(fields) >= 5) & ~blank, F.sha1(text.cast("binary"))).alias("row_key"),
         F.when(F.size(fields) < 5, F.lit(REASON_TOO_FEW)).when(blank, F.lit(REASON_BLANK)).alias("reason"),
     )
 
