@@ -100,17 +100,18 @@ def repeat_rows(df: DataFrame) -> DataFrame:
             .drop("_copy", "n"))
 
 
-def slice_bound(lines: DataFrame, ttl_seconds: int = TTL_SECONDS) -> int:
+def slice_bound(lines: DataFrame, ttl_seconds: int = TTL_SECONDS, with_ledger: bool = True) -> int:
     """How many slices after slice 0 a key can reach in ``lines``.
 
-    A key's anchor is at most one TTL before its first line, so no line lies
-    beyond slice ``(latest - earliest) / TTL + 1``. One scan of the arrival
-    column (Parquet reads nothing else).
+    A key's anchor is its first line, or a ledger entry at most one TTL
+    before it, so no line lies beyond slice ``(latest - earliest) / TTL``,
+    plus one with a ledger. One scan of the arrival column (Parquet reads
+    nothing else).
     """
     lo, hi = lines.agg(F.min("arrived_at"), F.max("arrived_at")).first()
     if lo is None:
         return 0
-    return int((hi - lo).total_seconds() // ttl_seconds) + 1
+    return int((hi - lo).total_seconds() // ttl_seconds) + (1 if with_ledger else 0)
 
 
 def classify_events(events: DataFrame, ledger: DataFrame | None = None,
@@ -131,7 +132,7 @@ def classify_events(events: DataFrame, ledger: DataFrame | None = None,
     per slice, each computed from the previous one.
     """
     if slices is None:
-        slices = slice_bound(events, ttl_seconds)
+        slices = slice_bound(events, ttl_seconds, ledger is not None)
     ttl_us = int(ttl_seconds) * 1_000_000
     t_us = F.unix_micros(F.col("arrived_at"))
     per_key = Window.partitionBy("row_key")
@@ -302,7 +303,7 @@ def decided_events(lines: DataFrame, ledger: DataFrame | None = None,
                    ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     """Valid lines collapsed to events and decided under the TTL rule."""
     return classify_events(line_events(lines), ledger, ttl_seconds,
-                           slice_bound(lines, ttl_seconds))
+                           slice_bound(lines, ttl_seconds, ledger is not None))
 
 
 def malformed_events(lines: DataFrame) -> DataFrame:
