@@ -96,9 +96,14 @@ def approx_distinct_messages_daily(lines: DataFrame, rsd: float = 0.01) -> DataF
 
     Memory per group is fixed by ``rsd`` whatever the number of keys.
     """
-    keyed = D.line_events(lines)
+    # Null keys (malformed lines) are ignored by the estimate; dates with
+    # only malformed lines are dropped by the count of keyed lines, an
+    # aggregate, so the filter stays after the partial aggregation.
+    keyed = D.keyed_lines(lines)
     return (keyed.groupBy(M.utc_date(F.col("arrived_at")).alias("arrival_date"))
-            .agg(F.approx_count_distinct("row_key", rsd).alias("est_keys")))
+            .agg(F.approx_count_distinct("row_key", rsd).alias("est_keys"),
+                 F.count("row_key").alias("_keyed"))
+            .where(F.col("_keyed") > 0).drop("_keyed"))
 
 
 def approx_top_senders(lines: DataFrame, report_share: float = 0.045) -> DataFrame:
