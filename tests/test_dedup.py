@@ -124,3 +124,17 @@ def test_counts_add_up_and_dedup_is_idempotent(spark, sf001):
 def test_first_seen_keeps_one_row_per_key(spark, sf001):
     first = D.dedup_first_seen(read_table(spark, sf001, "sms_lines"))
     assert first.count() == first.select("row_key").distinct().count()
+
+
+def test_per_file_summary_matches_pandas(spark, sf001):
+    from sieve.plans import sms
+
+    got = {r.file_name: (r.lines, r.valid_lines, r.distinct_keys, r.file_no)
+           for r in sms.transform_by_file(spark, sf001).collect()}
+    rows = read_table(spark, sf001, "sms_lines").select("file_name", "line").collect()
+    exp = {}
+    for name, line in rows:
+        k = _key(line)
+        lines, valid, keys = exp.get(name, (0, 0, set()))
+        exp[name] = (lines + 1, valid + (k is not None), keys | ({k} if k else set()))
+    assert got == {n: (a, b, len(c), n.split(".")[0]) for n, (a, b, c) in exp.items()}

@@ -68,3 +68,28 @@ def test_dedup_stream_restart_and_replay(spark, tmp_path):
     assert job.ledger().count() == 2
     # L1 wins over its own repeat, both lines of "L1 copy" and L3 (day 45).
     assert job.duplicates().where(F.col("winner_file_no") == "L1").count() == 4
+
+
+def test_top_hashtag_and_word_count_streams(spark, tmp_path, sf001):
+    from sieve.operators import posts as P
+    from sieve.operators import text as X
+    from sieve.sources import json_posts as J
+    from sieve.sources.tables import read_table
+    from sieve.streaming.posts import TopHashtagStream
+    from sieve.streaming.words import WordCountStream
+
+    feed = read_table(spark, sf001, "post_feed")
+    feed.repartitionByRange(4, "received_at").write.parquet(str(tmp_path / "feed"))
+    top = TopHashtagStream(spark, str(tmp_path / "top"))
+    top.run(str(tmp_path / "feed"), str(tmp_path / "ckpt1"), max_files_per_trigger=1)
+    expected = P.top_hashtags(J.read_json_posts(feed))
+    assert sorted(tuple(r) for r in top.latest().collect()) == sorted(tuple(r) for r in expected.collect())
+
+    lines = read_table(spark, sf001, "text_lines")
+    lines.repartitionByRange(4, "arrived_at").write.parquet(str(tmp_path / "lines"))
+    words = WordCountStream(spark, str(tmp_path / "words"))
+    words.run(str(tmp_path / "lines"), str(tmp_path / "ckpt2"), max_files_per_trigger=1)
+    per_second = X.word_count_by(lines.withColumn("batch_time", F.date_trunc("second", "arrived_at")),
+                                 "batch_time")
+    assert words.counts().exceptAll(per_second).count() == 0
+    assert per_second.exceptAll(words.counts()).count() == 0
