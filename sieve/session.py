@@ -38,26 +38,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Read from the session (``spark.checkpoint.dir`` or the context's
     checkpoint directory). Jobs that cut lineage or write intermediate
-    tables put them here, never in a machine-local temporary folder.
+    tables put them here, never in a machine-local temporary folder. When
+    the session names none, a folder under the session's warehouse
+    directory (the cluster's table storage) is set and used.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(sc.setCheckpointDir(path)) before running jobs that stage data")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/_sieve_checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, path: str) -> str:
     """Set the checkpoint folder to ``path`` only when none is set yet."""
-    try:
-        return checkpoint_dir(spark)
-    except RuntimeError:
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
         spark.sparkContext.setCheckpointDir(path)
         spark.conf.set("spark.checkpoint.dir", path)
-        return checkpoint_dir(spark)
+    return checkpoint_dir(spark)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
