@@ -64,12 +64,6 @@ def is_blank(text: Column) -> Column:
     return text.rlike(BLANK_REGEX)
 
 
-def malformed_reason(fields: Column) -> Column:
-    """'too_few_fields', 'blank_key' or null for a usable line."""
-    return (F.when(F.size(fields) < 5, F.lit(REASON_TOO_FEW))
-            .when(is_blank(key_text(fields)), F.lit(REASON_BLANK)))
-
-
 def fingerprint(fields: Column, separator: str = "") -> Column:
     """Lower-case hex SHA-1 of the UTF-8 key text (strings are stored as
     UTF-8, so the cast to binary is the encoding); null when it is blank.

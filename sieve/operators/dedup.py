@@ -54,8 +54,9 @@ MALFORMED = "malformed"
 _ORDER = ("arrived_at", "file_name", "line")
 
 
-def _order_struct(prefix: str = "") -> Column:
-    return F.struct(*[F.col(prefix + c).alias(c) for c in _ORDER])
+def _order_struct() -> Column:
+    """The order of a key's lines: arrival, file name, line (binary)."""
+    return F.struct(*[F.col(c) for c in _ORDER])
 
 
 def keyed_lines(lines: DataFrame) -> DataFrame:

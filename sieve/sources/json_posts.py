@@ -45,11 +45,6 @@ def with_parsed(feed: DataFrame) -> DataFrame:
     return parsed.withColumn("valid", valid)
 
 
-def is_object(payload):
-    """A payload that parses as one JSON object (id type not checked)."""
-    return parse_payload(payload).getField("_corrupt").isNull() & F.rtrim(payload).endswith("}")
-
-
 def read_json_posts(feed: DataFrame) -> DataFrame:
     """One typed post per distinct valid id (lowest seq wins)."""
     valid = with_parsed(feed).where(F.col("valid") & F.rtrim(F.col("payload")).endswith("}"))
