@@ -231,18 +231,39 @@ def term_counts(cells: DataFrame, attribute: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("entities")))
 
 
+def first_keys(cells: DataFrame, start_row: str, count: int) -> DataFrame:
+    """The first ``count`` distinct stored row keys >= ``start_row``, as a
+    small DataFrame (row_key, _rn), without aggregating every key.
+
+    A top-k of ``k`` rows ordered by key (each task keeps at most ``k`` rows;
+    one task merges them) holds every cell of every key below its last key,
+    so those keys are complete. ``k`` starts at four rows per wanted key and
+    grows only when the wanted keys hold more cells than that.
+    """
+    rows = (cells.where((F.col("row_key") >= start_row) & F.col("value").isNotNull())
+            .select("row_key"))
+    k = 4 * count
+    while True:
+        top = rows.orderBy("row_key").limit(k)
+        stats = top.agg(F.count(F.lit(1)).alias("rows"),
+                        F.countDistinct("row_key").alias("keys")).first()
+        exhausted = stats["rows"] < k
+        if exhausted or stats["keys"] - 1 >= count:
+            break
+        k *= 4
+    keys = top.distinct().orderBy("row_key").limit(count)
+    return keys.withColumn("_rn", F.row_number().over(Window.orderBy("row_key")))
+
+
 def page_by_key(cells: DataFrame, start_row: str, page_size: int) -> DataFrame:
     """Entities of the next ``page_size`` distinct row keys >= ``start_row``.
 
     Each row carries ``next_start_row``: the following key (an inclusive
-    cursor for the next call) or null on the last page. The page is a top-k
-    of ``page_size + 1`` keys (bounded by the page size), so it is broadcast
-    to select the page's cells without a shuffle of the table.
+    cursor for the next call) or null on the last page. The page's keys come
+    from a bounded top-k (``first_keys``), so the page is broadcast to select
+    its cells without a shuffle of the table.
     """
-    keys = (cells.where((F.col("row_key") >= start_row) & F.col("value").isNotNull())
-            .select("row_key").distinct()
-            .orderBy("row_key").limit(page_size + 1))
-    ranked = keys.withColumn("_rn", F.row_number().over(Window.orderBy("row_key")))
+    ranked = first_keys(cells, start_row, page_size + 1)
     ranked = ranked.withColumn(
         "next_start_row",
         F.max(F.when(F.col("_rn") == page_size + 1, F.col("row_key"))).over(Window.partitionBy()))

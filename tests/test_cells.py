@@ -114,3 +114,13 @@ def test_pairs_default_version_is_write_time(spark):
     before = int(time.time() * 1000)
     got = C.pairs_to_cells(pairs, "k", "v", "default", "q").collect()[0]
     assert got.version >= before - 1000
+
+
+def test_page_by_key_with_many_cells_per_key(spark):
+    rows = [(k, "default", f"q{q}", v, "x", v) for k in ("k1", "k2", "k3", "k4")
+            for q in range(3) for v in range(4)]
+    cells = _cells(spark, rows)
+    page = C.page_by_key(cells, "k1", 2).collect()
+    assert {r.row_key for r in page} == {"k1", "k2"}
+    assert len(page) == 8 and {r.next_start_row for r in page} == {"k3"}
+    assert [r.row_key for r in C.first_keys(cells, "", 3).collect()] == ["k1", "k2", "k3"]
