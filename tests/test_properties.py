@@ -68,3 +68,40 @@ def test_partitioning_never_changes_results(spark, sf001):
         results[-1] = results[-1].groupBy("status", "winner_file_no").count().collect()
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted(results[0]) == sorted(results[1])
+
+
+CELL_WRITES = st.lists(st.tuples(
+    st.sampled_from(["r1", "r2", "R3"]), st.sampled_from(["", "default", "stats"]),
+    st.sampled_from(["a", "b"]), st.integers(1, 4),
+    st.one_of(st.none(), st.sampled_from(["x", "y", "", "Z"])), st.integers(1, 6)),
+    min_size=1, max_size=30)
+
+
+def _model(writes):
+    """Stored view, newest cells and entity maps of a write log, in Python."""
+    stored = {}
+    for rk, fam, q, v, val, seq in writes:
+        if val is None:
+            continue
+        key = (rk, fam or "default", q, v)
+        stored[key] = max(stored.get(key, (seq, val)), (seq, val))
+    stored = {k: val for k, (seq, val) in stored.items()}
+    newest = {}
+    for (rk, fam, q, v), val in stored.items():
+        if (rk, fam, q) not in newest or newest[(rk, fam, q)][0] < v:
+            newest[(rk, fam, q)] = (v, val)
+    ents = {}
+    for (rk, fam, q, v), val in sorted(stored.items()):
+        ents.setdefault((rk, v), {})[q] = val      # families in ascending order: the greatest wins
+    return stored, newest, ents
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(CELL_WRITES)
+def test_cell_reads_match_model(spark, writes):
+    cells = spark.createDataFrame(writes, "row_key string, family string, qualifier string, "
+                                          "version bigint, value string, write_seq bigint")
+    stored, newest, ents = _model(writes)
+    assert {(r[0], r[1], r[2], r[3]): r[4] for r in C.stored_cells(cells).collect()} == stored
+    assert {(r[0], r[1], r[2]): (r[3], r[4]) for r in C.newest_cells(cells).collect()} == newest
+    assert {(r.row_key, r.version): dict(r.row_data) for r in C.entities(cells).collect()} == ents
