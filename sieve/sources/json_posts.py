@@ -57,10 +57,17 @@ def read_json_posts(feed: DataFrame) -> DataFrame:
         F.col("w.j.place").alias("place"),
         F.col("w.j.country").alias("country"),
         F.col("w.j.lang").alias("lang"),
-        F.col("w.j.created_at").try_cast("timestamp").alias("created_at"),
+        utc_timestamp(F.col("w.j.created_at")).alias("created_at"),
     )
 
 
+def utc_timestamp(text):
+    """ISO-8601 text as a timestamp, read as UTC when it names no zone (so
+    the session time zone never matters); null when unparseable."""
+    zoned = text.rlike(r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
+    return F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
+
+
 def quarantined_payloads(feed: DataFrame) -> DataFrame:
     """Feed rows whose payload is not a valid post: seq, received_at, payload."""
     bad = with_parsed(feed).where(~(F.col("valid") & F.rtrim(F.col("payload")).endswith("}")))

@@ -1,5 +1,7 @@
 """Token rules for posts and words."""
 
+from pyspark.sql import functions as F
+
 from sieve.operators import posts as P
 from sieve.operators import text as X
 
@@ -47,3 +49,18 @@ def test_word_count_spaces(spark):
 def test_word_count_drop_empty(spark):
     lines = spark.createDataFrame([(" a  b  ",), ("",)], "line string")
     assert dict(X.word_count(lines, drop_empty=True).collect()) == {"a": 1, "b": 1}
+
+
+def test_feed_times_without_zone_are_utc(spark):
+    from sieve.sources import json_posts as J
+    feed = spark.createDataFrame(
+        [(1, '{"id": 1, "created_at": "2026-01-11T11:06:22"}'), (2, '{"id": 2, "created_at": "2026-01-11T11:06:22Z"}'),
+         (3, '{"id": 3, "created_at": "2026-01-11T12:06:22+01:00"}'), (4, '{"id": 4, "created_at": "soon"}')],
+        "seq bigint, payload string").withColumn("received_at", F.current_timestamp())
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        got = {r.id: r.created_at for r in J.read_json_posts(feed).select(
+            "id", F.unix_seconds("created_at").alias("created_at")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == {1: 1768129582, 2: 1768129582, 3: 1768129582, 4: None}
