@@ -93,3 +93,26 @@ def test_top_hashtag_and_word_count_streams(spark, tmp_path, sf001):
                                  "batch_time")
     assert words.counts().exceptAll(per_second).count() == 0
     assert per_second.exceptAll(words.counts()).count() == 0
+
+
+def test_post_streams_survive_a_restart(spark, tmp_path, sf001):
+    from sieve.operators import posts as P
+    from sieve.sources import json_posts as J
+    from sieve.sources.tables import read_table
+    from sieve.streaming import posts as SP
+
+    feed = read_table(spark, sf001, "post_feed")
+    cut = feed.agg(F.expr("percentile_approx(seq, 0.5)")).first()[0]
+    landing = str(tmp_path / "feed")
+    top = SP.TopHashtagStream(spark, str(tmp_path / "top"))
+    texts_out, texts_ckpt = str(tmp_path / "texts"), str(tmp_path / "ckpt_texts")
+    for part, wave in ((feed.where(F.col("seq") <= cut), "w1"), (feed.where(F.col("seq") > cut), "w2")):
+        part.write.parquet(f"{landing}/{wave}")
+        top.run(landing + "/*", str(tmp_path / "ckpt_top"))
+        texts = SP.stream_post_text(spark, landing + "/*", texts_out, texts_ckpt)
+
+    expected_top = P.top_hashtags(J.read_json_posts(feed))
+    assert sorted(tuple(r) for r in top.latest().collect()) == sorted(tuple(r) for r in expected_top.collect())
+    expected_texts = SP.post_text(feed)
+    assert texts.count() == expected_texts.count()
+    assert texts.exceptAll(expected_texts).count() == 0
