@@ -68,6 +68,10 @@ def test_dedup_stream_restart_and_replay(spark, tmp_path):
     assert job.ledger().count() == 2
     # L1 wins over its own repeat, both lines of "L1 copy" and L3 (day 45).
     assert job.duplicates().where(F.col("winner_file_no") == "L1").count() == 4
+    published = job.publish_ledger(str(tmp_path / "ledger"))
+    assert sorted((r.file_no, r.accepted_at.day) for r in published.collect()) == [("L1", 1), ("L2", 3)]
+    # The first message was last accepted on day 61, so it is live until day 121.
+    assert job.publish_ledger(str(tmp_path / "live"), T0 + dt.timedelta(days=120)).count() == 1
 
 
 def test_top_hashtag_and_word_count_streams(spark, tmp_path, sf001):
