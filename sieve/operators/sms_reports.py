@@ -119,3 +119,26 @@ def approx_top_senders(lines: DataFrame, report_share: float = 0.045) -> DataFra
     # The total is one scalar: a global count, fetched once.
     total = valid.agg(F.sum("n")).first()[0]
     return counts.where(F.col("est_lines") >= F.lit(total * report_share))
+
+
+def create_time_quality(lines: DataFrame, stale_days: int = 7) -> DataFrame:
+    """Per UTC arrival date, how trustworthy the valid lines' create times are.
+
+    Columns: lines (valid lines), unusable_time (create_time not an epoch
+    second in range), ahead_of_arrival (created after arrival: a sender's
+    clock running ahead), stale (created more than ``stale_days`` before
+    arrival) and max_delay_seconds (longest arrival delay among usable
+    times). Counts weigh each distinct line by its copies.
+    """
+    events = M.with_fields(D.line_events(lines))
+    secs = M.epoch_seconds(F.col("create_time"))
+    arrival = F.unix_seconds(F.col("arrived_at"))
+    n = F.col("n")
+    return (events.withColumns({"_secs": secs, "_arr": arrival})
+            .groupBy(M.utc_date(F.col("arrived_at")).alias("arrival_date"))
+            .agg(F.sum(n).alias("lines"),
+                 F.sum(F.when(F.col("_secs").isNull(), n).otherwise(0)).alias("unusable_time"),
+                 F.sum(F.when(F.col("_secs") > F.col("_arr"), n).otherwise(0)).alias("ahead_of_arrival"),
+                 F.sum(F.when(F.col("_secs") < F.col("_arr") - stale_days * M.SECONDS_PER_DAY, n)
+                       .otherwise(0)).alias("stale"),
+                 F.max(F.col("_arr") - F.col("_secs")).alias("max_delay_seconds")))

@@ -177,3 +177,8 @@ def sms_dedup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "dedup-batch")
     paths = B.run_sms_batch(spark, _lines(spark, data_dir), _ledger(spark, data_dir), out)
     return spark.read.parquet(paths["decisions"])
+
+
+def create_time_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily quality of message create times (unusable, ahead, stale, delay)."""
+    return R.create_time_quality(_lines(spark, data_dir))

@@ -207,3 +207,18 @@ FROM (SELECT string_split(line, chr(9)) AS f FROM sms_lines)"""
 
 CLASSIFIED_LINES_SQL = f"""WITH RECURSIVE {DECISIONS}
 SELECT file_name, line, arrived_at, status, row_key, file_no, winner_file_no, winner_at FROM classified"""
+
+CREATE_TIME_QUALITY_SQL = f"""WITH {PARSED_LINES},
+timed AS (
+  SELECT arrived_at, epoch(arrived_at)::BIGINT AS arr,
+         CASE WHEN regexp_full_match(trim(f[2]), '[+-]?[0-9]+')
+               AND TRY_CAST(trim(f[2]) AS BIGINT) BETWEEN 0 AND 253402300799
+              THEN TRY_CAST(trim(f[2]) AS BIGINT) END AS secs
+  FROM tagged WHERE row_key IS NOT NULL
+)
+SELECT CAST(timezone('UTC', arrived_at) AS DATE) AS arrival_date, count(*) AS lines,
+       count(*) FILTER (WHERE secs IS NULL) AS unusable_time,
+       count(*) FILTER (WHERE secs > arr) AS ahead_of_arrival,
+       count(*) FILTER (WHERE secs < arr - 7 * 86400) AS stale,
+       max(arr - secs) AS max_delay_seconds
+FROM timed GROUP BY 1"""

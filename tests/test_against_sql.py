@@ -16,6 +16,7 @@ CASES = {
     "unseen_messages": (sms.unseen_messages, sms_sql.UNSEEN_MESSAGES_SQL),
     "classify": (sms.classify, sms_sql.CLASSIFIED_LINES_SQL),
     "sms_dedup_batch": (sms.sms_dedup_batch, sms_sql.CLASSIFIED_LINES_SQL),
+    "create_time_quality": (sms.create_time_quality, sms_sql.CREATE_TIME_QUALITY_SQL),
     "duplicate_report": (sms.duplicate_report, sms_sql.DUPLICATE_REPORT_SQL),
     "file_ingest_audit": (sms.file_ingest_audit, sms_sql.FILE_INGEST_AUDIT_SQL),
     "daily_dedup_summary": (sms.daily_dedup_summary, sms_sql.DAILY_DEDUP_SUMMARY_SQL),
