@@ -83,3 +83,19 @@ def write_posts(feed: DataFrame, posts_path: str, quarantine_path: str) -> None:
     """Load a feed into a typed post table and a quarantine table."""
     read_json_posts(feed).write.mode("errorifexists").parquet(posts_path)
     quarantined_payloads(feed).write.mode("errorifexists").parquet(quarantine_path)
+
+
+def read_json_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Posts from JSON-lines files (one payload per line): returns the typed
+    posts and the quarantined lines.
+
+    The payloads are read as text with a declared schema and go through the
+    same validation as feed rows. Read order stands in for ``seq`` (an id
+    increasing within each input split), so among differing payloads of one
+    id the first one read wins; ``received_at`` is the file's landing time.
+    """
+    feed = (spark.read.schema(T.StructType([T.StructField("payload", T.StringType())]))
+            .option("lineSep", "\n").text(path)
+            .select(F.monotonically_increasing_id().alias("seq"),
+                    F.col("_metadata.file_modification_time").alias("received_at"), "payload"))
+    return read_json_posts(feed), quarantined_payloads(feed)

@@ -27,3 +27,14 @@ def test_invalid_payloads_are_quarantined(spark):
     feed = spark.createDataFrame(rows, "seq bigint, payload string").withColumn("received_at", F.current_timestamp())
     assert sorted(r.id for r in J.read_json_posts(feed).collect()) == [7, 11]
     assert sorted(r.seq for r in J.quarantined_payloads(feed).collect()) == [3, 4, 5]
+
+
+def test_json_lines_files(spark, tmp_path):
+    # Made-up payloads for the test, one deliberately truncated.
+    lines = ['{"id": 1, "user": "a", "text": "#x hi", "created_at": "2026-01-01T00:00:00Z"}',
+             '{"id": 1, "user": "a", "text": "#x hi", "created_at": "2026-01-01T00:00:00Z"}',
+             '{"id": 2, "user": "b", "text": "caf\\u00e9"}', '{"id": 3, "user": "c", "te']
+    (tmp_path / "feed.jsonl").write_text("".join(l + "\n" for l in lines), encoding="utf-8")
+    posts, bad = J.read_json_files(spark, str(tmp_path / "feed.jsonl"))
+    assert sorted((r.id, r.author, r.text) for r in posts.collect()) == [(1, "a", "#x hi"), (2, "b", "café")]
+    assert [r.payload for r in bad.collect()] == [lines[3]]
