@@ -1,0 +1 @@
+"""Column expressions: message parsing, fingerprints, times and token rules."""

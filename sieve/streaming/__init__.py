@@ -1,0 +1,2 @@
+"""Structured Streaming jobs over files landing in a folder, with replay-safe
+outputs."""
