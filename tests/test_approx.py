@@ -1,5 +1,6 @@
 """Approximate jobs stay within their stated error bounds."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from sieve.operators import dedup as D
@@ -8,7 +9,9 @@ from sieve.sources.tables import read_table
 from sieve.functions import messages as M
 
 
-def test_distinct_messages_daily_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_messages_daily_within_five_percent(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     est = dict(sms.approx_distinct_messages_daily(spark, sf001).collect())
     keyed = D.keyed_lines(read_table(spark, sf001, "sms_lines")).where("row_key is not null")
     exact = dict(keyed.groupBy(M.utc_date(F.col("arrived_at"))).agg(F.countDistinct("row_key")).collect())
@@ -16,7 +19,9 @@ def test_distinct_messages_daily_within_five_percent(spark, sf001):
     assert all(abs(est[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
 
 
-def test_top_senders_bounds(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_top_senders_bounds(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     got = dict(sms.approx_top_senders(spark, sf001).collect())
     valid = M.with_fields(D.keyed_lines(read_table(spark, sf001, "sms_lines")).where("row_key is not null"))
     exact = dict(valid.groupBy("main_call_no").count().collect())
@@ -29,7 +34,9 @@ def test_top_senders_bounds(spark, sf001):
     assert all(abs(got[s] - exact[s]) <= 0.005 * n for s in got)
 
 
-def test_hashtag_counts_bounds(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hashtag_counts_bounds(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     got = dict(posts.approx_hashtag_counts(spark, sf001).collect())
     exact = dict(posts.hashtag_counts(spark, sf001).collect())
     n = sum(exact.values())
