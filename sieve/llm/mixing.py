@@ -32,10 +32,12 @@ TOPICS = {
 SAMPLED_SHARE = 0.5
 # Target shares are the present ones to this power, scaled to sum to one:
 # below 1 small sources, languages and topics gain weight.
-EVENNESS = 0.8
-# Fitting stops when no margin is off by more than this share of its target.
-TOLERANCE = 0.001
-MOST_SWEEPS = 30
+EVENNESS = 0.9
+# Fitting stops when no margin is off by more than this share of its target,
+# or when a sweep no longer brings the margins closer by a tenth of it (where
+# targets contradict each other).
+TOLERANCE = 0.005
+MOST_SWEEPS = 20
 
 
 def topic_of(text: Column, topics: Mapping[str, str] = TOPICS) -> Column:
@@ -65,7 +67,7 @@ def fit_probabilities(cells: DataFrame, targets: Mapping[str, DataFrame],
     """
     wanted = {m: materialize(t, "targets") for m, t in targets.items()}
     cells = cells.withColumn("probability", F.lit(start))
-    before = None
+    before = float("inf")
     for _ in range(MOST_SWEEPS):
         off = F.lit(0.0)
         for margin, target in wanted.items():
@@ -80,7 +82,7 @@ def fit_probabilities(cells: DataFrame, targets: Mapping[str, DataFrame],
         cells = materialize(cells, "cells")
         worst = cells.agg(F.max("_off")).first()[0] or 0.0
         cells = cells.drop("_off")
-        if worst <= TOLERANCE or worst == before:
+        if worst <= TOLERANCE or before - worst < TOLERANCE / 10:
             break
         before = worst
     return cells
