@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -24,8 +25,13 @@ from pyspark.sql import functions as F
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d"
                 r"| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# Encoded words remembered per Python worker before starting afresh.
-REMEMBERED_WORDS = 200_000
+# Unicode white space. Words never reach across it but for one leading space,
+# so texts are first cut there, and each different piece is encoded once.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+PIECE_PATTERN = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
+
+# Encoded pieces remembered per Python worker before starting afresh.
+REMEMBERED_PIECES = 400_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -49,51 +55,53 @@ class BytePairCodec:
         letters = byte_letters()
         vocab = model["vocab"]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b])
-                       for rank, (a, b) in enumerate(pairs)}
+        self.ranks = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.merged = [vocab[a + b] for a, b in pairs]
         self.byte_ids = {letters[c]: i for c, i in vocab.items() if len(c) == 1}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.pieces = {i: bytes(letters[c] for c in token) for token, i in vocab.items()}
-        self.pieces |= {i: content.encode() for content, i in self.special.items()}
+        self.strings = {i: bytes(letters[c] for c in token) for token, i in vocab.items()}
+        self.strings |= {i: content.encode() for content, i in self.special.items()}
         self.words = regex.compile(WORD_PATTERN)
+        self.pieces = re.compile(PIECE_PATTERN)
         longest_first = sorted(self.special, key=len, reverse=True)
         self.splits = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})") if longest_first else None
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def merge(self, symbols: list[int]) -> list[int]:
-        """Apply merges in order of rank, leftmost first among equals."""
-        n, merges = len(symbols), self.merges
+        """Apply merges in order of rank, leftmost first among equals.
+
+        A queue entry is rank * length + position. It is stale, and skipped,
+        if the pair now at its position has another rank."""
+        n, rank_of = len(symbols), self.ranks.get
+        queue = [rank * n + i for i, pair in enumerate(zip(symbols, symbols[1:], strict=False))
+                 if (rank := rank_of(pair)) is not None]
+        heapq.heapify(queue)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        queue: list[tuple[int, int, int, int, int]] = []
-
-        def offer(i: int, j: int) -> None:
-            found = merges.get((symbols[i], symbols[j]))
-            if found:
-                heapq.heappush(queue, (found[0], i, symbols[i], symbols[j], found[1]))
-
-        for i in range(n - 1):
-            offer(i, i + 1)
         while queue:
-            _, i, left, right, merged = heapq.heappop(queue)
+            rank, i = divmod(heapq.heappop(queue), n)
             j = after[i]
-            if j == n or symbols[i] != left or symbols[j] != right:
-                continue  # stale: one of the two symbols has been merged since
-            symbols[i], symbols[j] = merged, -1
-            after[i] = after[j]
-            if after[i] < n:
-                before[after[i]] = i
-                offer(i, after[i])
-            if before[i] >= 0:
-                offer(before[i], i)
+            if j == n or rank_of((symbols[i], symbols[j])) != rank:
+                continue
+            symbols[i], symbols[j] = self.merged[rank], -1
+            after[i] = k = after[j]
+            if k < n:
+                before[k] = i
+                if (rank := rank_of((symbols[i], symbols[k]))) is not None:
+                    heapq.heappush(queue, rank * n + i)
+            k = before[i]
+            if k >= 0 and (rank := rank_of((symbols[k], symbols[i]))) is not None:
+                heapq.heappush(queue, rank * n + k)
         return [s for s in symbols if s >= 0]
 
     def encode_plain(self, text: str) -> list[int]:
-        words = self.words.findall(text)
-        if len(self.known) > REMEMBERED_WORDS:
+        pieces = self.pieces.findall(text)
+        if len(self.known) > REMEMBERED_PIECES:
             self.known.clear()
-        for word in set(words).difference(self.known):
-            self.known[word] = self.merge([self.byte_ids[b] for b in word.encode()])
-        return list(chain.from_iterable(map(self.known.__getitem__, words)))
+        for piece in set(pieces).difference(self.known):
+            words = self.words.findall(piece)
+            self.known[piece] = tuple(chain.from_iterable(
+                self.merge([self.byte_ids[b] for b in word.encode()]) for word in words))
+        return list(chain.from_iterable(map(self.known.__getitem__, pieces)))
 
     def encode(self, text: str) -> list[int]:
         if not self.splits or not self.splits.search(text):
@@ -104,7 +112,7 @@ class BytePairCodec:
         return ids
 
     def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
+        return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -120,7 +128,7 @@ def encoder(spark: SparkSession, definition_path: str):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         bpe = codec(shared.value)
-        ids = [np.array(bpe.encode(t.as_py() or ""), dtype=np.int32) for t in texts]
+        ids = [np.array(bpe.encode(t or ""), dtype=np.int32) for t in texts.to_pylist()]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         values = np.concatenate(ids) if ids else np.empty(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))

@@ -11,9 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sieve.llm import bpe, mixing, quality_classifier, quality_rules, simhash
+from sieve.llm import (bpe, main_text, mixing, quality_classifier, quality_rules, simhash, toxicity,
+                       vantage_trees, warc)
 from sieve.llm.labelled import held_out
 from sieve.llm.staging import materialize
+from sieve.session import scratch_path
 from sieve.sources.tables import read_table
 
 
@@ -60,3 +62,34 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", simhash.fingerprint_hex(F.col("fingerprint")))
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = main_text.with_main_text(pages, main_text.learn_weights(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def find_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth, by exact search."""
+    return vantage_trees.nearest(read_table(spark, data_dir, "embeddings"), "id % 100 = 0")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt outside the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels"))
+    return toxicity.with_toxicity(docs, model).select(
+        "doc_id", held_out(F.col("doc_id"), 4, 2).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def archive_and_read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC archives and read all records back."""
+    folder = scratch_path(spark, "archives")
+    if "://" not in folder and not folder.startswith("file:"):
+        folder = f"file://{folder}"
+    index = materialize(warc.write_archives(read_table(spark, data_dir, "pages"), folder), "index")
+    return warc.read_records(index, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

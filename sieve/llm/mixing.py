@@ -107,7 +107,9 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
         *[c.alias(m) for m, c in names.items()]), "mixing")
     cells = materialize(rows.where("tokens > 0").groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells")
     fitted = fit_probabilities(cells, {m: token_targets(cells, m, share, evenness) for m in MARGINS}, share)
-    found = rows.join(fitted.select(*MARGINS, "probability"), list(MARGINS), "left")
+    # Rounded, so that the order in which sums were added up cannot tip a draw.
+    rounded = fitted.select(*MARGINS, F.round("probability", 6).alias("probability"))
+    found = rows.join(rounded, list(MARGINS), "left")
     chance = F.when(F.col("tokens") > 0, F.col("probability")).otherwise(0.0)
     added = {"topic": F.col("topic"), "tokens": F.col("tokens"), "probability": chance,
              "sampled": F.col("draw") < chance}
