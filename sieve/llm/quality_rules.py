@@ -151,11 +151,11 @@ def covariance_estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
     that of a normal sample.
     """
     by = [*keys, "start"]
-    medians = rows.groupBy(*keys).agg(*[F.median(f).alias(f"q{i}") for i, f in enumerate(FEATURES)])
+    medians = rows.groupBy(*keys).agg(*[F.percentile_approx(f, 0.5, 1000).alias(f"q{i}") for i, f in enumerate(FEATURES)])
     deviations = rows.join(medians, keys).select("*", *[
         F.abs(F.col(f) - F.col(f"q{i}")).alias(f"d{i}") for i, f in enumerate(FEATURES)])
     scales = deviations.groupBy(*keys).agg(*[
-        F.greatest(F.median(f"d{i}"), F.lit(s)).alias(f"s{i}") for i, s in enumerate(LEAST_SPREAD)])
+        F.greatest(F.percentile_approx(f"d{i}", 0.5, 1000), F.lit(s)).alias(f"s{i}") for i, s in enumerate(LEAST_SPREAD)])
     scaled = [F.col(f"d{i}") / F.col(f"s{i}") for i in range(len(FEATURES))]
     ranked = deviations.join(scales, keys).select(*keys, *FEATURES, F.posexplode(F.array(
         reduce(lambda a, b: a + b, [x * x for x in scaled]), F.greatest(*scaled))).alias("start", "distance"))
