@@ -22,11 +22,12 @@ KEY_FIELD_POSITIONS = (0, 1, 3, 4)
 
 # "Blank": empty or only Unicode whitespace (U+3000 included). (?U) makes
 # \s follow the Unicode White_Space property in Java regular expressions.
-BLANK_REGEX = r"(?U)^\s*$"
+BLANK_REGEX = r"(?U)^\s*\z"
 
 # create_time accepted as an epoch-second value: optional sign and digits,
 # within [0, 253402300799] (up to 9999-12-31 23:59:59 UTC).
-EPOCH_TEXT_REGEX = r"^[+-]?[0-9]+$"
+# \z is the very end; $ would also match before a final line break.
+EPOCH_TEXT_REGEX = r"^[+-]?[0-9]+\z"
 MAX_EPOCH_SECONDS = 253402300799
 SECONDS_PER_DAY = 86400
 
@@ -139,13 +140,18 @@ def let(value: Column, fn) -> Column:
     return F.get(F.transform(F.array(value), fn), 0)
 
 
+def _reason(fields: Column) -> Column:
+    return (F.when(F.size(fields) < 5, F.lit(REASON_TOO_FEW))
+            .when(is_blank(key_text(fields)), F.lit(REASON_BLANK)))
+
+
+def malformed_reason(line: Column) -> Column:
+    """Why a raw line cannot be fingerprinted; null when it can."""
+    return let(split_line(line), _reason)
+
+
 def _key_info(fields: Column) -> Column:
-    text = key_text(fields)
-    blank = is_blank(text)
-    return F.struct(
-        F.when((F.size(fields) >= 5) & ~blank, F.sha1(text.cast("binary"))).alias("row_key"),
-        F.when(F.size(fields) < 5, F.lit(REASON_TOO_FEW)).when(blank, F.lit(REASON_BLANK)).alias("reason"),
-    )
+    return F.struct(fingerprint(fields).alias("row_key"), _reason(fields).alias("reason"))
 
 
 def key_info(line: Column) -> Column:
@@ -203,5 +209,5 @@ def format_event_time(lines: DataFrame, zone: str = "UTC") -> DataFrame:
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot be fingerprinted, each with its reason."""
     return (lines.select("file_name", "line", "arrived_at",
-                         key_info(F.col("line"))["reason"].alias("reason"))
+                         malformed_reason(F.col("line")).alias("reason"))
             .where(F.col("reason").isNotNull()))

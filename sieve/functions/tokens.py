@@ -41,7 +41,7 @@ def mentions(text: Column) -> Column:
 def words(line: Column, drop_empty: bool = False) -> Column:
     """Words of a line (see module docstring); empty array for space-only
     lines. ``drop_empty`` also drops the empty words."""
-    trimmed = F.regexp_replace(line, " +$", "")
-    out = F.when(line.rlike("^ +$"), F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, " ", -1))
+    trimmed = F.rtrim(line)  # spaces only: tabs and line breaks are part of words
+    only_spaces = (trimmed == "") & (line != "")
+    out = F.when(only_spaces, F.array().cast("array<string>")).otherwise(F.split(trimmed, " ", -1))
     return F.filter(out, lambda w: w != "") if drop_empty else out

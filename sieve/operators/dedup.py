@@ -17,24 +17,18 @@ How the TTL fold is distributed
 -------------------------------
 The rule is a sequential fold per key (each decision depends on the last
 *acceptance*, not the last copy), so neither ``lag`` nor session windows give
-it. Time is cut per key into slices of exactly one TTL, anchored at the
-key's first acceptance:
-
-* a slice holds at most one acceptance (two acceptances are more than a TTL
-  apart), and
-* the acceptance of slice ``k`` depends only on the acceptance of slice
-  ``k - 1`` (anything older has expired before slice ``k`` starts).
-
-So the fold is a short chain of per-key aggregates: the winner of slice
-``k`` is the key's first slice-``k`` event more than a TTL after the winner of
-slice ``k - 1``. The chain length is bounded by the time span of the data
-divided by the TTL, not by its volume, and each link is a window column over
-the key's events, computed in the same stage after a single shuffle by key.
-
-Identical lines are collapsed to one *event* with a multiplicity ``n`` by a
-partially aggregated group-by before the shuffle by key, so a burst of
-repeated rows costs one row per map task, and a key's events are bounded by
-the files it appears in rather than by its copies.
+it. Time is cut into slices of exactly one TTL, shared by all keys:
+
+* a slice holds at most one acceptance of a key (two acceptances are more
+  than a TTL apart), and
+* an acceptance of slice ``k`` depends only on the one of slice ``k - 1`` and
+  on the ledger (anything older has expired before slice ``k`` starts).
+
+So the winner of slice ``k`` is the key's first line of that slice that is
+more than a TTL after both: one window column per slice that holds any line.
+A stray timestamp adds one column, however far off it is. Lines are numbered
+once per key, and the columns carry that number, the time and the file number
+instead of the line. The text is shuffled once, by key.
 """
 
 from __future__ import annotations
@@ -54,151 +48,80 @@ MALFORMED = "malformed"
 _ORDER = ("arrived_at", "file_name", "line")
 
 
-def _order_struct() -> Column:
-    """The order of a key's lines: arrival, file name, line (binary)."""
-    return F.struct(*[F.col(c) for c in _ORDER])
-
-
 def keyed_lines(lines: DataFrame) -> DataFrame:
-    """file_name, line, arrived_at with row_key (null when malformed) and reason."""
-    return (spread(lines).select("file_name", "line", "arrived_at", M.key_info(F.col("line")).alias("_i"))
-            .select("file_name", "line", "arrived_at", "_i.row_key", "_i.reason"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread input that arrives in fewer partitions than the cluster has
-    cores (e.g. one large Parquet row group) before per-row parsing; a
-    table stored as many files is left as it is."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def line_groups(lines: DataFrame) -> DataFrame:
-    """Distinct lines with multiplicity ``n``, key and malformed reason.
-
-    Identical rows share key and reason, so grouping by them as well changes
-    nothing, and the aggregation keeps only fixed-width counters (hash
-    aggregation, partially applied before the shuffle). Valid and malformed
-    lines are told apart by ``n_keyed`` (copies with a key), an aggregate
-    output: a filter on the key itself would be pushed into the scan
-    together with the whole key expression.
-    """
-    return (keyed_lines(lines).groupBy("row_key", "reason", *_ORDER)
-            .agg(F.count(F.lit(1)).alias("n"), F.count("row_key").alias("n_keyed")))
-
-
-def line_events(lines: DataFrame) -> DataFrame:
-    """Distinct valid lines: row_key, arrived_at, file_name, line, n."""
-    return (line_groups(lines).where(F.col("n_keyed") > 0)
-            .select("row_key", *_ORDER, "n"))
-
+    """file_name, line, arrived_at with row_key (null when malformed)."""
+    return lines.select("file_name", "line", "arrived_at", M.key_info(F.col("line"))["row_key"].alias("row_key"))
 
-def repeat_rows(df: DataFrame) -> DataFrame:
-    """One row per copy: each row repeated ``n`` times (``n`` dropped)."""
-    return (df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
-            .drop("_copy", "n"))
 
+def valid_lines(lines: DataFrame) -> DataFrame:
+    """``keyed_lines`` without malformed ones.
 
-def slice_bound(lines: DataFrame, ttl_seconds: int = TTL_SECONDS, with_ledger: bool = True) -> int:
-    """How many slices after slice 0 a key can reach in ``lines``.
-
-    A key's anchor is its first line, or a ledger entry at most one TTL
-    before it, so no line lies beyond slice ``(latest - earliest) / TTL``,
-    plus one with a ledger. One scan of the arrival column (Parquet reads
-    nothing else).
+    The filter tests the line's fields rather than its key, so that no hash is
+    computed twice when the optimizer moves the filter to the scan.
     """
-    lo, hi = lines.agg(F.min("arrived_at"), F.max("arrived_at")).first()
-    if lo is None:
-        return 0
-    return int((hi - lo).total_seconds() // ttl_seconds) + (1 if with_ledger else 0)
+    return keyed_lines(lines.where(M.malformed_reason(F.col("line")).isNull()))
 
 
-def classify_events(events: DataFrame, ledger: DataFrame | None = None,
-                    ttl_seconds: int = TTL_SECONDS, slices: int | None = None) -> DataFrame:
-    """Decide every event; see the module docstring for the rule.
+def decided_lines(lines: DataFrame, ledger: DataFrame | None = None,
+                  ttl_seconds: int = TTL_SECONDS) -> DataFrame:
+    """Decide every valid line; see the module docstring for the rule.
 
-    ``events``: row_key, arrived_at, file_name, line, n.
     ``ledger``: row_key, file_no, accepted_at, one row per key.
-    ``slices``: bound on the slices after slice 0 (``slice_bound``).
-
-    Returns the events with ``accepted`` (this event holds an acceptance;
-    only one of its ``n`` copies is accepted), and ``win_file_no`` /
-    ``win_at``: the acceptance in force for its duplicate copies.
 
-    Plan: one shuffle of the events by ``row_key`` (plus the ledger's, when
-    it is not broadcast), then window columns over each key's events, all in
-    the same stage: the key's first event, its anchor, and one winner column
-    per slice, each computed from the previous one.
+    Returns row_key, file_name, line, arrived_at, ``accepted``, and
+    ``win_file_no`` / ``win_at``: the acceptance in force for the line (its
+    own if it is accepted).
     """
-    if slices is None:
-        slices = slice_bound(events, ttl_seconds, ledger is not None)
-    ttl_us = int(ttl_seconds) * 1_000_000
-    t_us = F.unix_micros(F.col("arrived_at"))
-    per_key = Window.partitionBy("row_key")
-    me = _order_struct()
+    ttl_us = F.lit(int(ttl_seconds) * 1_000_000)
+    at = F.unix_micros(F.col("arrived_at"))
+    slice_no = F.floor(at / ttl_us)
+    # A handful of numbers: the time span of the data over the TTL at most.
+    slices = sorted(r[0] for r in lines.where(F.col("arrived_at").isNotNull()).select(slice_no).distinct().collect())
 
-    ev = events.repartition("row_key")
-    if ledger is not None:
-        led = ledger.select("row_key", F.col("file_no").alias("led_file_no"),
-                            F.col("accepted_at").alias("led_at"))
-        ev = ev.join(led, "row_key", "left")
+    rows = valid_lines(lines)
+    if ledger is None:
+        rows = rows.withColumns({"led_at": F.lit(None).cast("timestamp"), "led_no": F.lit(None).cast("string")})
     else:
-        ev = ev.withColumns({"led_file_no": F.lit(None).cast("string"),
-                             "led_at": F.lit(None).cast("timestamp")})
-
-    ev = ev.withColumn("first", F.min(me).over(per_key))
-    live = (F.col("led_at").isNotNull()
-            & (F.unix_micros(F.col("first.arrived_at")) <= F.unix_micros(F.col("led_at")) + ttl_us))
-    # The anchor is the key's acceptance in slice 0: a live ledger entry,
-    # else the key's first event.
-    w0_at = F.when(live, F.col("led_at")).otherwise(F.col("first.arrived_at"))
-    ev = ev.withColumns({
-        "anchor_is_ledger": live,
-        "w0_at": w0_at,
-        "w0_no": F.when(live, F.col("led_file_no")).otherwise(M.file_no(F.col("first.file_name"))),
-        "slice": F.floor((t_us - F.unix_micros(w0_at)) / F.lit(ttl_us)),
-    })
-
-    # Winner of slice k: the key's first slice-k event more than a TTL after
-    # the winner of slice k - 1 (any slice-k event if that slice had none).
-    def won_at(k):
-        return F.col("w0_at") if k == 0 else F.col(f"w{k}.arrived_at")
-
-    def won_no(k):
-        return F.col("w0_no") if k == 0 else M.file_no(F.col(f"w{k}.file_name"))
-
-    for k in range(1, int(slices) + 1):
-        prev_at = won_at(k - 1)
-        open_ = (F.col("slice") == k) & (prev_at.isNull() | (t_us > F.unix_micros(prev_at) + ttl_us))
-        ev = ev.withColumn(f"w{k}", F.min(F.when(open_, me)).over(per_key))
-
-    accepted = (~F.col("anchor_is_ledger")) & (F.col("slice") == 0) & (me == F.col("first"))
-    win_at, win_no = won_at(0), won_no(0)
-    for k in range(1, int(slices) + 1):
-        here, won = F.col("slice") == k, F.col(f"w{k}")
-        after = won.isNotNull() & (me >= won)
-        accepted = accepted | (here & won.isNotNull() & (me == won))
-        win_at = F.when(here & after, won_at(k)).when(here, won_at(k - 1)).otherwise(win_at)
-        win_no = F.when(here & after, won_no(k)).when(here, won_no(k - 1)).otherwise(win_no)
-    return ev.select("row_key", *_ORDER, "n", accepted.alias("accepted"),
-                     win_no.alias("win_file_no"), win_at.alias("win_at"))
-
-
-def expand_events(decided: DataFrame) -> DataFrame:
-    """One row per input copy: the first copy of an accepted event is
-    accepted, every other copy is a duplicate of the acceptance in force."""
-    copy = F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("copy")
-    rows = decided.select("*", copy)
-    accepted = F.col("accepted") & (F.col("copy") == 1)
-    return rows.select(
+        rows = rows.join(ledger.select("row_key", F.col("accepted_at").alias("led_at"),
+                                       F.col("file_no").alias("led_no")), "row_key", "left")
+    per_key = Window.partitionBy("row_key")
+    rows = rows.withColumns({"pos": F.row_number().over(per_key.orderBy(*_ORDER)), "slice": slice_no})
+    me = F.struct("pos", F.col("arrived_at").alias("at"), M.file_no(F.col("file_name")).alias("no"))
+
+    def past(acceptance: Column) -> Column:
+        return acceptance.isNull() | (at > F.unix_micros(acceptance) + ttl_us)
+
+    nothing = F.lit(None).cast("struct<pos:int,at:timestamp,no:string>")
+    in_ledger = F.struct(F.lit(0).alias("pos"), F.col("led_at").alias("at"), F.col("led_no").alias("no"))
+    in_force = in_ledger
+    for k in slices:
+        before = F.col(f"w{slices.index(k - 1)}") if k - 1 in slices else nothing
+        name = f"w{slices.index(k)}"
+        is_open = (F.col("slice") == k) & past(F.col("led_at")) & past(before["at"])
+        rows = rows.withColumn(name, F.min(F.when(is_open, me)).over(per_key))
+        won = F.col(name)
+        in_force = F.when(F.col("slice") == k, F.when(F.col("pos") >= won["pos"], won)
+                          .otherwise(F.coalesce(before, in_ledger))).otherwise(in_force)
+    return (rows.withColumn("win", in_force)
+            .select("row_key", *_ORDER, (F.col("win.pos") == F.col("pos")).alias("accepted"),
+                    F.col("win.no").alias("win_file_no"), F.col("win.at").alias("win_at")))
+
+
+def with_status(decided: DataFrame) -> DataFrame:
+    """Decided lines as accepted or duplicate, with the winning copy."""
+    return decided.select(
         "file_name", "line", "arrived_at",
-        F.when(accepted, F.lit(ACCEPTED)).otherwise(F.lit(DUPLICATE)).alias("status"),
-        "row_key",
-        M.file_no(F.col("file_name")).alias("file_no"),
-        "win_file_no", "win_at",
-    )
+        F.when(F.col("accepted"), F.lit(ACCEPTED)).otherwise(F.lit(DUPLICATE)).alias("status"),
+        "row_key", M.file_no(F.col("file_name")).alias("file_no"),
+        F.col("win_file_no").alias("winner_file_no"), F.col("win_at").alias("winner_at"))
+
+
+def malformed_with_status(lines: DataFrame) -> DataFrame:
+    """Malformed lines in the columns of ``with_status``; null key and winner."""
+    return M.malformed_lines(lines).select(
+        "file_name", "line", "arrived_at", F.lit(MALFORMED).alias("status"),
+        F.lit(None).cast("string").alias("row_key"), M.file_no(F.col("file_name")).alias("file_no"),
+        F.lit(None).cast("string").alias("winner_file_no"), F.lit(None).cast("timestamp").alias("winner_at"))
 
 
 def classify_lines(lines: DataFrame, ledger: DataFrame | None = None,
@@ -206,19 +129,9 @@ def classify_lines(lines: DataFrame, ledger: DataFrame | None = None,
     """One row per input line with its dedup status.
 
     Columns: file_name, line, arrived_at, status, row_key, file_no,
-    winner_file_no, winner_at. Malformed lines carry null key and winner.
+    winner_file_no, winner_at.
     """
-    decided = decided_events(lines, ledger, ttl_seconds)
-    valid = expand_events(decided).select(
-        "file_name", "line", "arrived_at", "status", "row_key", "file_no",
-        F.col("win_file_no").alias("winner_file_no"), F.col("win_at").alias("winner_at"))
-    bad = repeat_rows(malformed_events(lines)).select(
-        "file_name", "line", "arrived_at", F.lit(MALFORMED).alias("status"),
-        F.lit(None).cast("string").alias("row_key"),
-        M.file_no(F.col("file_name")).alias("file_no"),
-        F.lit(None).cast("string").alias("winner_file_no"),
-        F.lit(None).cast("timestamp").alias("winner_at"))
-    return valid.unionByName(bad)
+    return with_status(decided_lines(lines, ledger, ttl_seconds)).unionByName(malformed_with_status(lines))
 
 
 # --------------------------------------------------------------------------
@@ -231,11 +144,8 @@ def dedup_first_seen(lines: DataFrame) -> DataFrame:
     One partially aggregated group-by: ``min`` of the ordering struct picks
     the first copy and ``count`` gives the number of valid copies.
     """
-    # count(row_key) is 0 only for the group of malformed lines (null key);
-    # filtering on it keeps the filter above the aggregation.
-    first = (keyed_lines(lines).groupBy("row_key")
-             .agg(F.min(_order_struct()).alias("w"), F.count("row_key").alias("copies"))
-             .where(F.col("copies") > 0))
+    first = (valid_lines(lines).groupBy("row_key")
+             .agg(F.min(F.struct(*_ORDER)).alias("w"), F.count(F.lit(1)).alias("copies")))
     return first.select(
         "row_key", F.col("w.file_name").alias("file_name"),
         M.file_no(F.col("w.file_name")).alias("file_no"),
@@ -245,7 +155,7 @@ def dedup_first_seen(lines: DataFrame) -> DataFrame:
 def dedup_with_ttl(lines: DataFrame, ttl_seconds: int = TTL_SECONDS,
                    ledger: DataFrame | None = None) -> DataFrame:
     """Every acceptance of every fingerprint under the TTL rule."""
-    decided = decided_events(lines, ledger, ttl_seconds)
+    decided = decided_lines(lines, ledger, ttl_seconds)
     return decided.where("accepted").select(
         "row_key", "arrived_at", "file_name", "line",
         M.file_no(F.col("file_name")).alias("file_no"))
@@ -265,12 +175,11 @@ def unseen_messages(lines: DataFrame, ledger: DataFrame,
     the liveness test as a join condition: only the key and time of the
     ledger are read.
     """
-    events = line_events(lines).alias("l")
+    valid = valid_lines(lines).alias("l")
     led = ledger.select("row_key", "accepted_at").alias("g")
     cond = ((F.col("l.row_key") == F.col("g.row_key"))
             & live_ledger_condition(F.col("l.arrived_at"), F.col("g.accepted_at"), ttl_seconds))
-    kept = events.join(led, cond, "left_anti")
-    return repeat_rows(kept).select("file_name", "line", "arrived_at", "row_key")
+    return valid.join(led, cond, "left_anti").select("file_name", "line", "arrived_at", "row_key")
 
 
 def duplicate_report(classified: DataFrame) -> DataFrame:
@@ -299,20 +208,3 @@ def update_ledger(decided: DataFrame, ledger: DataFrame | None) -> DataFrame:
     kept = ledger.select("row_key", "file_no", "accepted_at").join(latest, "row_key", "left_anti")
     return latest.unionByName(kept)
 
-
-def decided_events(lines: DataFrame, ledger: DataFrame | None = None,
-                   ttl_seconds: int = TTL_SECONDS) -> DataFrame:
-    """Valid lines collapsed to events and decided under the TTL rule."""
-    return classify_events(line_events(lines), ledger, ttl_seconds,
-                           slice_bound(lines, ttl_seconds, ledger is not None))
-
-
-def malformed_events(lines: DataFrame) -> DataFrame:
-    """Malformed lines collapsed to (file_name, line, arrived_at, reason, n)."""
-    return (line_groups(lines).where(F.col("n_keyed") == 0)
-            .select("file_name", "line", "arrived_at", "reason", "n"))
-
-
-def malformed_lines_table(lines: DataFrame) -> DataFrame:
-    """Quarantine rows: file_name, line, arrived_at, reason (repeats kept)."""
-    return repeat_rows(malformed_events(lines)).select("file_name", "line", "arrived_at", "reason")

@@ -100,16 +100,14 @@ def users_in_place(posts: DataFrame, place: str) -> DataFrame:
             .select("author").distinct())
 
 
-def approx_hashtag_counts(posts: DataFrame, report_share: float = 0.0075) -> DataFrame:
-    """Hashtags holding at least ``report_share`` of all hashtag tokens.
+def approx_hashtag_counts(posts: DataFrame, report_share: float = 0.0075, tracked: int = 20_000) -> DataFrame:
+    """Hashtags holding about ``report_share`` of all hashtag tokens or more.
 
-    One partially aggregated count per tag: memory per task is bounded by
-    spilling and the shuffle carries one partial row per tag and map task.
-    The threshold sits between the shares that must and must not be
-    reported.
+    A frequent-items sketch: one pass, and memory for ``tracked`` tags
+    whatever their total. No tags give no rows.
     """
-    rows = hashtag_rows(posts)
-    counts = rows.groupBy("hashtag").agg(F.count(F.lit(1)).alias("est_uses"))
-    # The total is one scalar: a global count, fetched once.
-    total = rows.agg(F.count(F.lit(1))).first()[0]
-    return counts.where(F.col("est_uses") >= F.lit(total * report_share))
+    sketched = hashtag_rows(posts).agg(
+        F.call_function("approx_top_k", F.col("hashtag"), F.lit(int(2 / report_share)), F.lit(tracked)).alias("top"), F.count(F.lit(1)).alias("total"))
+    return (sketched.select("total", F.explode("top").alias("t"))
+            .where(F.col("t.count") >= report_share * F.col("total"))
+            .select(F.col("t.item").alias("hashtag"), F.col("t.count").alias("est_uses")))

@@ -1,8 +1,6 @@
 """Operational reports over dedup decisions.
 
-All reports aggregate *events* (distinct lines with a multiplicity ``n`` and
-a decision) instead of re-expanded rows: an accepted event contributes one
-acceptance and ``n - 1`` duplicates, any other event ``n`` duplicates. Every
+Every
 aggregate is a partially aggregated group-by, so hot files, senders or days
 cost one partial row per map task before the shuffle.
 """
@@ -20,15 +18,12 @@ def _acc():
 
 
 def _outcomes(decided: DataFrame, malformed: DataFrame) -> DataFrame:
-    """file_name, arrived_at, row_key with per-event outcome counts."""
-    good = decided.select(
-        "file_name", "arrived_at", "row_key",
-        F.col("n").alias("lines"), _acc().alias("accepted"),
-        (F.col("n") - _acc()).alias("duplicates"), F.lit(0).cast("long").alias("malformed"))
-    bad = malformed.select(
-        "file_name", "arrived_at", F.lit(None).cast("string").alias("row_key"),
-        F.col("n").alias("lines"), F.lit(0).cast("long").alias("accepted"),
-        F.lit(0).cast("long").alias("duplicates"), F.col("n").alias("malformed"))
+    """file_name, arrived_at, row_key with outcome counts per line."""
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    good = decided.select("file_name", "arrived_at", "row_key", one.alias("lines"), _acc().alias("accepted"),
+                          (one - _acc()).alias("duplicates"), none.alias("malformed"))
+    bad = malformed.select("file_name", "arrived_at", F.lit(None).cast("string").alias("row_key"), one.alias("lines"),
+                           none.alias("accepted"), none.alias("duplicates"), one.alias("malformed"))
     return good.unionByName(bad)
 
 
@@ -86,7 +81,7 @@ def resent_files(decided: DataFrame) -> DataFrame:
     """Files with valid lines but no acceptance: every line was already
     accepted from another file or the ledger. Lists where those came from."""
     per_file = (decided.groupBy("file_name")
-                .agg(F.sum("n").alias("valid_lines"), F.sum(_acc()).alias("acc"),
+                .agg(F.count(F.lit(1)).alias("valid_lines"), F.sum(_acc()).alias("acc"),
                      F.array_sort(F.collect_set("win_file_no")).alias("source_file_nos")))
     return per_file.where(F.col("acc") == 0).select("file_name", "valid_lines", "source_file_nos")
 
@@ -106,19 +101,17 @@ def approx_distinct_messages_daily(lines: DataFrame, rsd: float = 0.01) -> DataF
             .where(F.col("_keyed") > 0).drop("_keyed"))
 
 
-def approx_top_senders(lines: DataFrame, report_share: float = 0.045) -> DataFrame:
-    """Calling numbers sending at least ``report_share`` of all valid lines.
+def approx_top_senders(lines: DataFrame, report_share: float = 0.045, tracked: int = 20_000) -> DataFrame:
+    """Calling numbers sending about ``report_share`` of all valid lines or more.
 
-    Counts come from one partially aggregated group-by (one partial row per
-    sender and map task, memory bounded by spilling), which is also the
-    cheapest way to get them. The share threshold sits between the shares
-    that must and must not be reported.
+    A frequent-items sketch: one pass, and memory for ``tracked`` numbers
+    whatever their total. No valid lines give no rows.
     """
-    valid = M.with_fields(D.line_events(lines))
-    counts = valid.groupBy("main_call_no").agg(F.sum("n").alias("est_lines"))
-    # The total is one scalar: a global count, fetched once.
-    total = valid.agg(F.sum("n")).first()[0]
-    return counts.where(F.col("est_lines") >= F.lit(total * report_share))
+    sketched = M.with_fields(lines.where(M.malformed_reason(F.col("line")).isNull()).select("line")).agg(
+        F.call_function("approx_top_k", F.col("main_call_no"), F.lit(int(2 / report_share)), F.lit(tracked)).alias("top"), F.count(F.lit(1)).alias("total"))
+    return (sketched.select("total", F.explode("top").alias("t"))
+            .where(F.col("t.count") >= report_share * F.col("total"))
+            .select(F.col("t.item").alias("main_call_no"), F.col("t.count").alias("est_lines")))
 
 
 def create_time_quality(lines: DataFrame, stale_days: int = 7) -> DataFrame:
@@ -128,12 +121,12 @@ def create_time_quality(lines: DataFrame, stale_days: int = 7) -> DataFrame:
     second in range), ahead_of_arrival (created after arrival: a sender's
     clock running ahead), stale (created more than ``stale_days`` before
     arrival) and max_delay_seconds (longest arrival delay among usable
-    times). Counts weigh each distinct line by its copies.
+    times).
     """
-    events = M.with_fields(D.line_events(lines))
+    events = M.with_fields(lines.where(M.malformed_reason(F.col("line")).isNull()))
     secs = M.epoch_seconds(F.col("create_time"))
     arrival = F.unix_seconds(F.col("arrived_at"))
-    n = F.col("n")
+    n = F.lit(1)
     return (events.withColumns({"_secs": secs, "_arr": arrival})
             .groupBy(M.utc_date(F.col("arrived_at")).alias("arrival_date"))
             .agg(F.sum(n).alias("lines"),

@@ -34,7 +34,7 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decided(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.decided_events(_lines(spark, data_dir), _ledger(spark, data_dir))
+    return D.decided_lines(_lines(spark, data_dir), _ledger(spark, data_dir))
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,22 +79,19 @@ def classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     decided = _decided(spark, data_dir)
-    return (D.expand_events(decided).where(F.col("status") == D.DUPLICATE)
-            .select("file_name", "line", "arrived_at", "row_key",
-                    F.col("win_file_no").alias("winner_file_no"),
-                    F.col("win_at").alias("winner_at")))
+    return D.duplicate_report(D.with_status(decided))
 
 
 def file_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
-    return R.file_ingest_audit(D.decided_events(lines, _ledger(spark, data_dir)),
-                               D.malformed_events(lines))
+    return R.file_ingest_audit(D.decided_lines(lines, _ledger(spark, data_dir)),
+                               M.malformed_lines(lines))
 
 
 def daily_dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
-    return R.daily_dedup_summary(D.decided_events(lines, _ledger(spark, data_dir)),
-                                 D.malformed_events(lines))
+    return R.daily_dedup_summary(D.decided_lines(lines, _ledger(spark, data_dir)),
+                                 M.malformed_lines(lines))
 
 
 def sender_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +141,7 @@ def ledger_update(spark: SparkSession, data_dir: str) -> DataFrame:
     caller switches to the completed new table.
     """
     ledger = _ledger(spark, data_dir)
-    new = D.update_ledger(D.decided_events(_lines(spark, data_dir), ledger), ledger)
+    new = D.update_ledger(D.decided_lines(_lines(spark, data_dir), ledger), ledger)
     path = scratch_path(spark, "ledger")
     B.write_ledger(new, path)
     return B.read_ledger(spark, path)

@@ -7,6 +7,8 @@ nulls and treat quotes specially, which message text must not get.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +26,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def split_delimited(lines: DataFrame, sep: str = "\t", line_col: str = "value") -> DataFrame:
     """Five string columns from the first five pieces; null where missing."""
-    pieces = F.split(F.col(line_col), sep, -1)
+    pieces = F.split(F.col(line_col), re.escape(sep), -1)
     return lines.select(*[F.get(pieces, i).alias(name) for i, name in enumerate(FIELDS)])
 
 

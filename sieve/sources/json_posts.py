@@ -9,7 +9,7 @@ differing payloads for one id the lowest ``seq`` wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,6 @@ PAYLOAD_SCHEMA = T.StructType([
     T.StructField("country", T.StringType()),
     T.StructField("lang", T.StringType()),
     T.StructField("created_at", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
 ])
 
 POST_COLUMNS = ("id", "author", "text", "place", "country", "lang", "created_at")
@@ -33,21 +32,27 @@ FEED_SCHEMA = T.StructType([
 ])
 
 
-def parse_payload(payload):
-    return F.from_json(payload, PAYLOAD_SCHEMA,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+def one_object(payload: Column, schema: T.StructType) -> Column:
+    """The payload's fields if it is exactly one JSON object, else null.
+
+    Parsed as the only element of an array, so a second object or text after
+    the first is an error instead of being ignored. White space around the
+    object is allowed; single quotes and NaN are not JSON.
+    """
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(schema), options)
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
 
 
 def with_parsed(feed: DataFrame) -> DataFrame:
     """Feed rows with the parsed struct ``j`` and a ``valid`` flag."""
-    parsed = feed.withColumn("j", parse_payload(F.col("payload")))
-    valid = F.col("j._corrupt").isNull() & F.col("j.id").isNotNull()
-    return parsed.withColumn("valid", valid)
+    return (feed.withColumn("j", one_object(F.col("payload"), PAYLOAD_SCHEMA))
+            .withColumn("valid", F.col("j.id").isNotNull()))
 
 
 def read_json_posts(feed: DataFrame) -> DataFrame:
     """One typed post per distinct valid id (lowest seq wins)."""
-    valid = with_parsed(feed).where(F.col("valid") & F.rtrim(F.col("payload")).endswith("}"))
+    valid = with_parsed(feed).where("valid")
     first = (valid.groupBy(F.col("j.id").alias("id"))
              .agg(F.min(F.struct("seq", "j")).alias("w")))
     return first.select(
@@ -64,13 +69,13 @@ def read_json_posts(feed: DataFrame) -> DataFrame:
 def utc_timestamp(text):
     """ISO-8601 text as a timestamp, read as UTC when it names no zone (so
     the session time zone never matters); null when unparseable."""
-    zoned = text.rlike(r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
+    zoned = text.rlike(r"[0-9]{2}:[0-9]{2}.*(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z")
     return F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
 
 
 def quarantined_payloads(feed: DataFrame) -> DataFrame:
     """Feed rows whose payload is not a valid post: seq, received_at, payload."""
-    bad = with_parsed(feed).where(~(F.col("valid") & F.rtrim(F.col("payload")).endswith("}")))
+    bad = with_parsed(feed).where("not valid")
     return bad.select("seq", "received_at", "payload")
 
 

@@ -45,9 +45,20 @@ class BatchTables:
     def new_attempt(self) -> str:
         return uuid.uuid4().hex
 
+    def _free_marker(self, batch_id: int):
+        """Where to commit the batch, or None if it is committed. A marker
+        without content (left by a crash) does not count and is passed over."""
+        for name in (str(batch_id), f"{batch_id}.again"):
+            path = self._path("_commits", name)
+            fs = self._fs(path)
+            if not fs.exists(path):
+                return path
+            if fs.getFileStatus(path).getLen() > 0:
+                return None
+        raise OSError(f"batch {batch_id} has only empty commit markers")
+
     def is_committed(self, batch_id: int) -> bool:
-        path = self._path("_commits", str(batch_id))
-        return bool(self._fs(path).exists(path))
+        return self._free_marker(batch_id) is None
 
     def write(self, name: str, df: DataFrame, batch_id: int, attempt: str,
               partition_by: tuple[str, ...] = ()) -> None:
@@ -64,16 +75,19 @@ class BatchTables:
 
     def commit(self, batch_id: int, attempt: str) -> bool:
         """Create the batch's marker; False if another attempt committed."""
-        path = self._path("_commits", str(batch_id))
-        fs = self._fs(path)
-        if fs.exists(path):
+        path = self._free_marker(batch_id)
+        if path is None:
             return False
-        stream = fs.create(path, False)
+        fs = self._fs(path)
+        # Written under a name that readers skip and then renamed, so a marker
+        # is never seen without its content. Renaming does not overwrite.
+        draft = self._path("_commits", f"_{batch_id}-{attempt}")
+        stream = fs.create(draft, False)
         try:
             stream.writeBytes(attempt)
         finally:
             stream.close()
-        return True
+        return bool(fs.rename(draft, path))
 
     # -- readers
     def commits(self) -> DataFrame:
@@ -84,7 +98,7 @@ class BatchTables:
                                    T.StructField("attempt", T.StringType())])
             return self.spark.createDataFrame([], schema)
         marks = self.spark.read.option("lineSep", "\n").text(path)
-        return marks.select(F.col("_metadata.file_name").cast("long").alias("batch_id"),
+        return marks.select(F.substring_index("_metadata.file_name", ".", 1).cast("long").alias("batch_id"),
                             F.col("value").alias("attempt"))
 
     def read(self, name: str, schema: T.StructType, with_batch_id: bool = False) -> DataFrame:

@@ -16,8 +16,7 @@ from sieve.functions import tokens as TK
 from sieve.sources import json_posts as J
 from sieve.streaming.commits import BatchTables
 
-TEXT_ONLY_SCHEMA = T.StructType([T.StructField("text", T.StringType()),
-                                 T.StructField("_corrupt", T.StringType())])
+TEXT_ONLY_SCHEMA = T.StructType([T.StructField("text", T.StringType())])
 POST_TEXT_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
                                  T.StructField("received_at", T.TimestampType()),
                                  T.StructField("text", T.StringType())])
@@ -35,10 +34,8 @@ def read_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | Non
 
 def post_text(feed: DataFrame) -> DataFrame:
     """seq, received_at, text for payloads that are one JSON object."""
-    parsed = feed.withColumn("j", F.from_json(
-        "payload", TEXT_ONLY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}))
-    ok = F.col("j._corrupt").isNull() & F.rtrim(F.col("payload")).endswith("}")
-    return parsed.where(ok).select("seq", "received_at", F.col("j.text").alias("text"))
+    parsed = feed.withColumn("j", J.one_object(F.col("payload"), TEXT_ONLY_SCHEMA))
+    return parsed.where("j is not null").select("seq", "received_at", F.col("j.text").alias("text"))
 
 
 def stream_post_text(spark: SparkSession, folder: str, out: str, checkpoint: str,
