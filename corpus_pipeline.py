@@ -52,9 +52,10 @@ def sample_to_shares(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, and the text that they decode to."""
-    encode, decode = bpe.encoder(spark, tokenizer_path()), bpe.decoder(spark, tokenizer_path())
-    return (docs.select("doc_id", "lang", "source", encode("text").alias("token_ids"))
-            .withColumns({"n_tokens": F.size("token_ids").cast("long"), "decoded_text": decode("token_ids")}))
+    coded = bpe.round_trip(spark, tokenizer_path())
+    return (docs.select("doc_id", "lang", "source", coded("text").alias("coded"))
+            .select("doc_id", "lang", "source", "coded.token_ids", F.size("coded.token_ids").cast("long").alias("n_tokens"),
+                    "coded.decoded_text"))
 
 
 STAGES = [

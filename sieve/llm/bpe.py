@@ -10,11 +10,11 @@ strings.
 
 from __future__ import annotations
 
-import heapq
 import json
 import re
+from array import array
 from functools import lru_cache
-from itertools import chain
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,9 @@ WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d"
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE_PATTERN = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 
-# Encoded pieces remembered per Python worker before starting afresh.
-REMEMBERED_PIECES = 400_000
+# Encoded pieces, and words within them, remembered per Python worker; those
+# not used for longest are forgotten first.
+REMEMBERED = 300_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -55,9 +56,9 @@ class BytePairCodec:
         letters = byte_letters()
         vocab = model["vocab"]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.ranks = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.ranks = {vocab[a] << 32 | vocab[b]: rank for rank, (a, b) in enumerate(pairs)}
         self.merged = [vocab[a + b] for a, b in pairs]
-        self.byte_ids = {letters[c]: i for c, i in vocab.items() if len(c) == 1}
+        self.byte_ids = {letters[c]: i for c, i in vocab.items() if len(c) == 1}.__getitem__
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.strings = {i: bytes(letters[c] for c in token) for token, i in vocab.items()}
         self.strings |= {i: content.encode() for content, i in self.special.items()}
@@ -65,51 +66,55 @@ class BytePairCodec:
         self.pieces = re.compile(PIECE_PATTERN)
         longest_first = sorted(self.special, key=len, reverse=True)
         self.splits = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})") if longest_first else None
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.word_ids = lru_cache(REMEMBERED)(self.encode_word)
+        self.piece_ids = lru_cache(REMEMBERED)(self.encode_piece)
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Apply merges in order of rank, leftmost first among equals.
 
-        A queue entry is rank * length + position. It is stale, and skipped,
-        if the pair now at its position has another rank."""
-        n, rank_of = len(symbols), self.ranks.get
-        queue = [rank * n + i for i, pair in enumerate(zip(symbols, symbols[1:], strict=False))
-                 if (rank := rank_of(pair)) is not None]
-        heapq.heapify(queue)
+        A queue entry holds the rank above the position. It is stale, and
+        skipped, if the pair now at its position has another rank."""
+        n, rank_of, merged = len(symbols), self.ranks.get, self.merged
+        bits = n.bit_length()
+        last = (1 << bits) - 1
+        queue = [rank << bits | i for i, (a, b) in enumerate(zip(symbols, symbols[1:], strict=False))
+                 if (rank := rank_of(a << 32 | b)) is not None]
+        heapify(queue)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         while queue:
-            rank, i = divmod(heapq.heappop(queue), n)
-            j = after[i]
-            if j == n or rank_of((symbols[i], symbols[j])) != rank:
+            entry = heappop(queue)
+            rank, i = entry >> bits, entry & last
+            j, left = after[i], symbols[i]
+            if j == n or left < 0 or rank_of(left << 32 | symbols[j]) != rank:
                 continue
-            symbols[i], symbols[j] = self.merged[rank], -1
+            symbols[i] = new = merged[rank]
+            symbols[j] = -1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if (rank := rank_of((symbols[i], symbols[k]))) is not None:
-                    heapq.heappush(queue, rank * n + i)
+                if (rank := rank_of(new << 32 | symbols[k])) is not None:
+                    heappush(queue, rank << bits | i)
             k = before[i]
-            if k >= 0 and (rank := rank_of((symbols[k], symbols[i]))) is not None:
-                heapq.heappush(queue, rank * n + k)
+            if k >= 0 and (rank := rank_of(symbols[k] << 32 | new)) is not None:
+                heappush(queue, rank << bits | k)
         return [s for s in symbols if s >= 0]
 
-    def encode_plain(self, text: str) -> list[int]:
-        pieces = self.pieces.findall(text)
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        for piece in set(pieces).difference(self.known):
-            words = self.words.findall(piece)
-            self.known[piece] = tuple(chain.from_iterable(
-                self.merge([self.byte_ids[b] for b in word.encode()]) for word in words))
-        return list(chain.from_iterable(map(self.known.__getitem__, pieces)))
-
-    def encode(self, text: str) -> list[int]:
+    def encode_word(self, word: str) -> bytes:
+        return array("i", self.merge(list(map(self.byte_ids, word.encode())))).tobytes()
+
+    def encode_piece(self, piece: str) -> bytes:
+        return b"".join(map(self.word_ids, self.words.findall(piece)))
+
+    def encode_plain(self, text: str) -> bytes:
+        return b"".join(map(self.piece_ids, self.pieces.findall(text)))
+
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text as 32-bit integers."""
         if not self.splits or not self.splits.search(text):
-            return self.encode_plain(text)
-        ids: list[int] = []
-        for part in self.splits.split(text):
-            ids += [self.special[part]] if part in self.special else self.encode_plain(part)
-        return ids
+            return np.frombuffer(self.encode_plain(text), np.int32)
+        return np.frombuffer(b"".join(
+            array("i", [self.special[part]]).tobytes() if part in self.special else self.encode_plain(part)
+            for part in self.splits.split(text)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
@@ -120,37 +125,59 @@ def codec(definition: str) -> BytePairCodec:
     return BytePairCodec(definition)
 
 
+def _shared_definition(spark: SparkSession, definition_path: str):
+    with open(definition_path, encoding="utf-8") as file:
+        return spark.sparkContext.broadcast(file.read())
+
+
+def _encode_all(bpe: BytePairCodec, texts: pa.Array) -> pa.ListArray:
+    ids = [bpe.encode(text.as_py() or "") for text in texts]
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32)))
+
+
+def _decode_all(bpe: BytePairCodec, tokens: pa.Array) -> pa.Array:
+    return pa.array((bpe.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in tokens),
+                    pa.string())
+
+
 def encoder(spark: SparkSession, definition_path: str):
     """A column function: text -> array of token ids (null text: no tokens)."""
-    with open(definition_path, encoding="utf-8") as file:
-        shared = spark.sparkContext.broadcast(file.read())
+    shared = _shared_definition(spark, definition_path)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        bpe = codec(shared.value)
-        ids = [np.array(bpe.encode(t or ""), dtype=np.int32) for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        values = np.concatenate(ids) if ids else np.empty(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+        return _encode_all(codec(shared.value), texts)
 
     return encode
 
 
 def decoder(spark: SparkSession, definition_path: str):
     """A column function: array of token ids -> text (null array: null)."""
-    with open(definition_path, encoding="utf-8") as file:
-        shared = spark.sparkContext.broadcast(file.read())
+    shared = _shared_definition(spark, definition_path)
 
     @F.arrow_udf("string")
     def decode(tokens: pa.Array) -> pa.Array:
-        bpe = codec(shared.value)
-        return pa.array([None if t is None else bpe.decode(t)
-                         for t in (ids.values.to_numpy().tolist() if ids.is_valid else None
-                                   for ids in tokens)], pa.string())
+        return _decode_all(codec(shared.value), tokens)
 
     return decode
 
 
+def round_trip(spark: SparkSession, definition_path: str):
+    """A column function: text -> its token ids and the text decoded from
+    them. Spark would encode twice if the decoder read the encoder's column
+    and both were kept; here every text is encoded once."""
+    shared = _shared_definition(spark, definition_path)
+
+    @F.arrow_udf("token_ids array<int>, decoded_text string")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        bpe = codec(shared.value)
+        ids = _encode_all(bpe, texts)
+        return pa.StructArray.from_arrays([ids, _decode_all(bpe, ids)], ["token_ids", "decoded_text"])
+
+    return encode_and_decode
+
+
 def ids_text(tokens: Column) -> Column:
     """Token ids as decimal numbers joined by commas."""
     return F.array_join(tokens.cast("array<string>"), ",")

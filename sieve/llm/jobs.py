@@ -41,12 +41,12 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the token ids and the text decoded from them."""
-    encode, decode = bpe.encoder(spark, tokenizer_path()), bpe.decoder(spark, tokenizer_path())
+    coded = bpe.round_trip(spark, tokenizer_path())
     return (read_table(spark, data_dir, "documents")
-            .select("doc_id", encode("text").alias("ids"))
-            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                    F.sha2(F.encode(bpe.ids_text(F.col("ids")), "UTF-8"), 256).alias("ids_sha256"),
-                    F.sha2(F.encode(decode("ids"), "UTF-8"), 256).alias("decoded_sha256")))
+            .select("doc_id", coded("text").alias("coded"))
+            .select("doc_id", F.size("coded.token_ids").cast("long").alias("n_tokens"),
+                    F.sha2(F.encode(bpe.ids_text(F.col("coded.token_ids")), "UTF-8"), 256).alias("ids_sha256"),
+                    F.sha2(F.encode("coded.decoded_text", "UTF-8"), 256).alias("decoded_sha256")))
 
 
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,13 +35,13 @@ def test_same_ids_and_text_as_the_library(library, codec):
     texts = TEXTS + ["".join(random.choices(alphabet, k=random.randrange(200))) for _ in range(500)]
     for text in texts:
         ids = library.encode(text, add_special_tokens=False).ids
-        assert codec.encode(text) == ids, repr(text[:80])
+        assert codec.encode(text).tolist() == ids, repr(text[:80])
         assert codec.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_cut_characters_decode_like_the_library(library, codec):
     for text in ("数据🙂é", "🙂🙂"):
-        ids = codec.encode(text)
+        ids = codec.encode(text).tolist()
         for cut in range(len(ids) + 1):
             for part in (ids[:cut], ids[cut:]):
                 assert codec.decode(part) == library.decode(part, skip_special_tokens=False)
@@ -53,4 +53,6 @@ def test_columns(spark):
     out = (df.withColumn("ids", bpe.encoder(spark, DEFINITION)("text"))
            .withColumn("back", bpe.decoder(spark, DEFINITION)("ids")).collect())
     assert {r.id: r.back for r in out} == {i: t or "" for i, t in rows}
+    both = df.select("id", bpe.round_trip(spark, DEFINITION)("text").alias("coded")).select("id", "coded.*").collect()
+    assert {(r.id, tuple(r.token_ids), r.decoded_text) for r in both} == {(r.id, tuple(r.ids), r.back) for r in out}
     assert spark.createDataFrame([], "text string").select(bpe.encoder(spark, DEFINITION)("text")).collect() == []
