@@ -158,10 +158,13 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
     """The records of the ``selected`` index rows, as ``RECORDS``.
 
     Index rows are dealt by file and stretch of the file, and sorted, so each
-    task reads forward through its part of an archive."""
+    task reads forward through its part of an archive. The number of tasks is
+    given outright: Spark would merge partitions by the size of the index,
+    which says little about the size of the records."""
     schema = _schema(RECORDS)
     stretch = F.floor(F.col("offset") / READ_BYTES)
-    ordered = (selected.select("file", "offset", "length").repartition(F.col("file"), stretch)
+    tasks = int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (selected.select("file", "offset", "length").repartition(tasks, F.col("file"), stretch)
                .sortWithinPartitions("file", "offset"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
