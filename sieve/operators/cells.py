@@ -231,62 +231,35 @@ def term_counts(cells: DataFrame, attribute: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("entities")))
 
 
-def first_keys(cells: DataFrame, start_row: str, count: int) -> DataFrame:
-    """The first ``count`` distinct stored row keys >= ``start_row``, as a
-    small DataFrame (row_key, _rn), without aggregating every key.
-
-    A top-k of ``k`` rows ordered by key (each task keeps at most ``k`` rows;
-    one task merges them) holds every cell of every key below its last key,
-    so those keys are complete. ``k`` starts at four rows per wanted key and
-    grows only when the wanted keys hold more cells than that.
-    """
-    rows = (cells.where((F.col("row_key") >= start_row) & F.col("value").isNotNull())
-            .select("row_key"))
-    k = 4 * count
-    while True:
-        top = rows.orderBy("row_key").limit(k)
-        stats = top.agg(F.count(F.lit(1)).alias("rows"),
-                        F.countDistinct("row_key").alias("keys")).first()
-        exhausted = stats["rows"] < k
-        if exhausted or stats["keys"] - 1 >= count:
-            break
-        k *= 4
-    keys = top.distinct().orderBy("row_key").limit(count)
-    return keys.withColumn("_rn", F.row_number().over(Window.orderBy("row_key")))
-
-
 def page_by_key(cells: DataFrame, start_row: str, page_size: int) -> DataFrame:
     """Entities of the next ``page_size`` distinct row keys >= ``start_row``.
 
     Each row carries ``next_start_row``: the following key (an inclusive
-    cursor for the next call) or null on the last page. The page's keys come
-    from a bounded top-k (``first_keys``), so the page is broadcast to select
-    its cells without a shuffle of the table.
+    cursor for the next call) or null on the last page. Keys are made
+    distinct before the top-k, so a key with many cells sends one row per
+    task; only the page's keys are joined back to the table.
     """
-    ranked = first_keys(cells, start_row, page_size + 1)
-    ranked = ranked.withColumn(
-        "next_start_row",
-        F.max(F.when(F.col("_rn") == page_size + 1, F.col("row_key"))).over(Window.partitionBy()))
-    page = ranked.where(F.col("_rn") <= page_size).select("row_key", "next_start_row")
-    ents = entities(cells.join(F.broadcast(page.select("row_key")), "row_key", "left_semi"))
-    return ents.join(F.broadcast(page), "row_key")
-
-
-def page_search_hits(hits: DataFrame, offset: int = 0, size: int = 0) -> DataFrame:
-    """One page of hits ordered by (row_key, version); size 0 means 100.
-
-    A top-k of ``offset + size`` rows per task, merged on one task: bounded
-    by the page, never a full sort.
+    keys = (cells.where((F.col("row_key") >= start_row) & F.col("value").isNotNull())
+            .select("row_key").distinct().orderBy("row_key").limit(page_size + 1))
+    following = F.lead("row_key").over(Window.orderBy("row_key"))
+    page = keys.select("row_key", F.row_number().over(Window.orderBy("row_key")).alias("place"),
+                       following.alias("following"))
+    cursor = F.max(F.when(F.col("place") == page_size, F.col("following"))).over(Window.partitionBy())
+    page = page.select("row_key", "place", cursor.alias("next_start_row")).where(F.col("place") <= page_size).drop("place")
+    return entities(cells.join(page, "row_key", "left_semi")).join(page, "row_key")
+
+
+def page_search_hits(cells: DataFrame, attribute: str, offset: int = 0, size: int = 0) -> DataFrame:
+    """One page of the entities that have ``attribute``, ordered by
+    (row_key, version); size 0 means 100.
+
+    The page is cut from the hits' keys, so maps are built for its entities
+    only. Each task keeps at most ``offset + size`` keys.
     """
-    size = size or DEFAULT_PAGE_SIZE
-    return hits.orderBy("row_key", "version").offset(offset).limit(size)
-
-
-def entities_with(cells: DataFrame, attribute: str) -> DataFrame:
-    """Entities whose map has ``attribute`` (built only for those entities)."""
     keys = (readable_writes(cells.where(F.col("qualifier") == attribute))
-            .select("row_key", "version").distinct())
-    return entities(cells.join(keys, ["row_key", "version"], "left_semi"))
+            .select("row_key", "version").distinct()
+            .orderBy("row_key", "version").offset(offset).limit(size or DEFAULT_PAGE_SIZE))
+    return entities(cells.join(keys, ["row_key", "version"], "left_semi")).orderBy("row_key", "version")
 
 
 def latest_labels(cells: DataFrame, family: str = DEFAULT_FAMILY) -> DataFrame:
@@ -351,15 +324,17 @@ def delete_version(cells: DataFrame, requests: DataFrame, family: str = DEFAULT_
     return c.join(req, cond, "left_anti")
 
 
-def merge_cells(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """New cells replace stored ones at the same coordinate and version."""
-    kept = stored.join(new.select(*COORD, "version"), [*COORD, "version"], "left_anti")
-    return kept.select(*CELL_COLUMNS).unionByName(new.select(*CELL_COLUMNS))
-
-
 def upsert_cells(cells: DataFrame, new_cells: DataFrame) -> DataFrame:
-    """Merge a batch of new cells over the stored view of a raw cell log."""
-    return merge_cells(stored_cells(cells), new_cells)
+    """Merge a batch of new cells over the stored view of a raw cell log.
+
+    New cells replace stored ones at the same coordinate and version. Both
+    sides meet in one aggregation that also resolves the log's rewrites.
+    """
+    writes = (readable_writes(cells).select(*CELL_COLUMNS, "write_seq", F.lit(False).alias("is_new"))
+              .unionByName(new_cells.select(*CELL_COLUMNS, F.lit(None).cast("bigint").alias("write_seq"),
+                                            F.lit(True).alias("is_new"))))
+    return (writes.groupBy(*COORD, "version").agg(_pick("is_new", "write_seq", "value").alias("w"))
+            .select(*COORD, "version", F.col("w.value").alias("value")))
 
 
 def table_to_cells(table: DataFrame, key_col: str, columns: Iterable[str],
@@ -408,6 +383,8 @@ def retain_versions(stored: DataFrame, max_versions: int = MAX_VERSIONS) -> Data
 
     ``row_number() <= n`` lets Spark cut each group to n rows on the map side
     before the shuffle, so a hot coordinate with many versions stays cheap.
+    That is why ``stored_cells`` shuffles by version too, before this step:
+    one shuffle by coordinate would bring a hot one to a single task whole.
     """
     w = Window.partitionBy(*COORD).orderBy(F.col("version").desc())
     return (stored.withColumn("_rn", F.row_number().over(w))
@@ -422,6 +399,7 @@ def compact(cells: DataFrame, now_ms: int, ttl_ms: int,
 
 def write_cells(cells: DataFrame, path: str) -> None:
     """Write a cell table to a new location, clustered and sorted by key so
-    Parquet statistics skip files for key and range reads."""
-    (cells.repartitionByRange("row_key").sortWithinPartitions(*COORD, "version")
+    Parquet statistics skip files for key and range reads. A key with very
+    many cells is spread over several files."""
+    (cells.repartitionByRange(*COORD, "version").sortWithinPartitions(*COORD, "version")
      .write.mode("errorifexists").parquet(path))

@@ -97,7 +97,7 @@ def page_by_key(spark, data_dir, start_row: str = PAGE_START, page_size: int = P
 
 def page_search_hits(spark, data_dir, attribute: str = "city",
                      offset: int = HITS_OFFSET, size: int = HITS_SIZE):
-    return C.page_search_hits(C.entities_with(_cells(spark, data_dir), attribute), offset, size)
+    return C.page_search_hits(_cells(spark, data_dir), attribute, offset, size)
 
 
 def term_counts(spark, data_dir, attribute: str = "tag"):

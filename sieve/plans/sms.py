@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from sieve.functions import messages as M
 from sieve.operators import dedup as D
+from sieve.operators import per_file as PF
 from sieve.operators import sms_reports as R
+from sieve.operators.per_file import DIGEST_SCHEMA, file_digest
 from sieve.plans import sms_batch as B
 from sieve.session import scratch_path
 from sieve.sources.tables import read_table
-from sieve.streaming import files as SF
 
 # Ledger expiry is evaluated at the start of the period the lines cover.
 LEDGER_EXPIRY_NOW = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -161,10 +162,19 @@ def file_fingerprint_summary(lines: DataFrame) -> DataFrame:
             .withColumn("file_no", M.file_no(F.col("file_name"))))
 
 
-def transform_by_file(spark: SparkSession, data_dir: str, fn=file_fingerprint_summary) -> DataFrame:
-    """Apply a per-file job to every non-empty delivered file; union results."""
-    lines = _lines(spark, data_dir).select("file_name", "line", "arrived_at")
-    return SF.transform_by_file(lines, fn)
+def transform_by_file(spark: SparkSession, data_dir: str, fn=file_digest, schema: str = DIGEST_SCHEMA) -> DataFrame:
+    """Call a function once per delivered file with its name and lines; union
+    the rows. By default each file's line count and content key."""
+    return PF.transform_by_file(_lines(spark, data_dir), fn, schema)
+
+
+def identical_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file with its content key and the first file of that content, to
+    find deliveries sent again under another name."""
+    path = scratch_path(spark, "file-digests")
+    lines = _lines(spark, data_dir)
+    PF.file_digests(lines).write.parquet(path)
+    return PF.with_first_file(spark.read.parquet(path), lines)
 
 
 def sms_dedup_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -222,3 +222,12 @@ SELECT CAST(timezone('UTC', arrived_at) AS DATE) AS arrival_date, count(*) AS li
        count(*) FILTER (WHERE secs < arr - 7 * 86400) AS stale,
        max(arr - secs) AS max_delay_seconds
 FROM timed GROUP BY 1"""
+
+IDENTICAL_FILES_SQL = """WITH files AS (
+  SELECT file_name, count(*) AS lines, sha1(string_agg(line || chr(10), '' ORDER BY line)) AS content_key,
+         min(arrived_at) AS arrived_at
+  FROM sms_lines GROUP BY file_name
+)
+SELECT file_name, lines, content_key,
+       first_value(file_name) OVER (PARTITION BY content_key ORDER BY arrived_at, file_name) AS first_file_name
+FROM files"""

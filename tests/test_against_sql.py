@@ -25,6 +25,7 @@ CASES = {
     "phone_accepted_counts": (sms.phone_accepted_counts, sms_sql.PHONE_ACCEPTED_COUNTS_SQL),
     "write_messages": (sms.write_messages, sms_sql.WRITE_MESSAGES_SQL),
     "resent_files": (sms.resent_files, sms_sql.RESENT_FILES_SQL),
+    "identical_files": (sms.identical_files, sms_sql.IDENTICAL_FILES_SQL),
     "ledger_expire": (sms.ledger_expire, sms_sql.LEDGER_EXPIRE_SQL),
     "ledger_update": (sms.ledger_update, sms_sql.LEDGER_UPDATE_SQL),
     "scan_cells": (labels.scan_cells, labels_sql.SCAN_CELLS_SQL),

@@ -123,4 +123,5 @@ def test_page_by_key_with_many_cells_per_key(spark):
     page = C.page_by_key(cells, "k1", 2).collect()
     assert {r.row_key for r in page} == {"k1", "k2"}
     assert len(page) == 8 and {r.next_start_row for r in page} == {"k3"}
-    assert [r.row_key for r in C.first_keys(cells, "", 3).collect()] == ["k1", "k2", "k3"]
+    page = C.page_by_key(cells, "", 3).collect()
+    assert {(r.row_key, r.next_start_row) for r in page} == {("k1", "k4"), ("k2", "k4"), ("k3", "k4")}

@@ -130,7 +130,7 @@ def test_per_file_summary_matches_pandas(spark, sf001):
     from sieve.plans import sms
 
     got = {r.file_name: (r.lines, r.valid_lines, r.distinct_keys, r.file_no)
-           for r in sms.transform_by_file(spark, sf001).collect()}
+           for r in sms.file_fingerprint_summary(read_table(spark, sf001, "sms_lines")).collect()}
     rows = read_table(spark, sf001, "sms_lines").select("file_name", "line").collect()
     exp = {}
     for name, line in rows:
