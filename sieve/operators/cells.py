@@ -337,6 +337,21 @@ def upsert_cells(cells: DataFrame, new_cells: DataFrame) -> DataFrame:
             .select(*COORD, "version", F.col("w.value").alias("value")))
 
 
+def label_changes(cells: DataFrame, old_point: int, new_point: int) -> DataFrame:
+    """Coordinates whose value changed between two points in time.
+
+    The value at a point is that of the greatest version below it. A newer
+    version that repeats the old value is no change. ``old_value`` is null
+    where there was none; ``version`` is the new value's.
+    """
+    write = F.struct("version", "write_seq", "value")
+    both = (readable_writes(cells.where(F.col("version") < new_point)).groupBy(*COORD)
+            .agg(F.max(F.when(F.col("version") < old_point, write)).alias("old"), F.max(write).alias("new")))
+    return (both.where(~F.col("old.value").eqNullSafe(F.col("new.value")))
+            .select(*COORD, F.col("old.value").alias("old_value"), F.col("new.value").alias("new_value"),
+                    F.col("new.version").alias("version")))
+
+
 def table_to_cells(table: DataFrame, key_col: str, columns: Iterable[str],
                    version: Column, family: str = DEFAULT_FAMILY) -> DataFrame:
     """Each listed column of a table as cells (qualifier = column name).

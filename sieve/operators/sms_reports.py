@@ -57,6 +57,24 @@ def accepted_messages(decided: DataFrame, zone: str = "UTC") -> DataFrame:
         M.file_no(F.col("file_name")).alias("file_no"))
 
 
+def latest_apps(decided: DataFrame) -> DataFrame:
+    """phone_id, arrived_at and app_name of each phone's last accepted
+    message; messages without a phone are left out."""
+    accepted = M.with_fields(decided.where("accepted").select("arrived_at", "file_name", "line"))
+    return (accepted.where("phone_id != ''").groupBy("phone_id")
+            .agg(F.max(F.struct("arrived_at", "file_name", "line", "app_name")).alias("last"))
+            .select("phone_id", "last.arrived_at", "last.app_name"))
+
+
+def message_templates(decided: DataFrame) -> DataFrame:
+    """Accepted messages per sender and template, a text with every run of
+    digits replaced by '#': how many, to how many phones, and when."""
+    return (accepted_messages(decided)
+            .groupBy("main_call_no", F.regexp_replace("msg", "[0-9]+", "#").alias("template"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.countDistinct("phone_id").alias("phones"),
+                 F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at")))
+
+
 def sender_daily_volume(decided: DataFrame) -> DataFrame:
     """Accepted messages and distinct phones per calling number and date."""
     return (accepted_messages(decided).groupBy("main_call_no", "thedate")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.operators import cells as C
+from sieve.operators import dedup as D
+from sieve.operators import sms_reports as R
 from sieve.session import scratch_path
 from sieve.sources.tables import read_table
 
@@ -161,3 +163,17 @@ def compact_label_store(spark, data_dir, now_ms: int = NOW_MS, ttl_ms: int = TTL
 def profile_label_sync(spark, data_dir):
     new = C.table_to_cells(_profiles(spark, data_dir), "phone_id", PROFILE_COLUMNS, _updated_ms())
     return _write_read(spark, C.upsert_cells(_cells(spark, data_dir), new), "cells")
+
+
+def label_changes(spark, data_dir, old_point: int = AS_OF_MAX, new_point: int = NOW_MS):
+    """What systems that follow the label store must apply between two points."""
+    return C.label_changes(_cells(spark, data_dir), old_point, new_point)
+
+
+def label_phones_from_messages(spark, data_dir):
+    """Label each phone with the app of its latest accepted message and write
+    the merged store to a new location."""
+    decided = D.decided_lines(read_table(spark, data_dir, "sms_lines"), read_table(spark, data_dir, "seen_ledger"))
+    latest = R.latest_apps(decided)
+    new = C.pairs_to_cells(latest, "phone_id", "app_name", C.DEFAULT_FAMILY, "last_app", F.unix_millis("arrived_at"))
+    return _write_read(spark, C.upsert_cells(_cells(spark, data_dir), new), "cells")

@@ -153,3 +153,14 @@ SELECT row_key, family, qualifier, version, value FROM (
   SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC) AS rn
   FROM stored WHERE version + 5184000000 >= 1782864000000)
 WHERE rn <= 100"""
+
+LABEL_CHANGES_SQL = f"""WITH {STORED}, old AS (
+  SELECT row_key, family, qualifier, arg_max(value, version) AS old_value
+  FROM stored WHERE version < 1775001600000 GROUP BY ALL
+), new AS (
+  SELECT row_key, family, qualifier, arg_max(value, version) AS new_value, max(version) AS version
+  FROM stored WHERE version < 1782864000000 GROUP BY ALL
+)
+SELECT row_key, family, qualifier, old_value, new_value, version
+FROM new LEFT JOIN old USING (row_key, family, qualifier)
+WHERE old_value IS DISTINCT FROM new_value"""

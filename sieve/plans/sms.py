@@ -99,6 +99,10 @@ def sender_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.sender_daily_volume(_decided(spark, data_dir))
 
 
+def message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.message_templates(_decided(spark, data_dir))
+
+
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.resent_files(_decided(spark, data_dir))
 

@@ -6,6 +6,8 @@ key's next acceptance: its first line more than the TTL after the last
 one), which is independent of the slice-based Spark implementation.
 """
 
+from sieve.plans.labels_sql import STORED
+
 TTL_MICROS = 5_184_000 * 1_000_000
 
 # Unicode White_Space, the characters a blank key may consist of.
@@ -231,3 +233,22 @@ IDENTICAL_FILES_SQL = """WITH files AS (
 SELECT file_name, lines, content_key,
        first_value(file_name) OVER (PARTITION BY content_key ORDER BY arrived_at, file_name) AS first_file_name
 FROM files"""
+
+ACCEPTED_FIELDS = r"""fields AS (
+  SELECT arrived_at, file_name, line, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f
+  FROM classified WHERE status = 'accepted'
+)"""
+
+MESSAGE_TEMPLATES_SQL = f"""WITH RECURSIVE {DECISIONS}, {ACCEPTED_FIELDS}
+SELECT f[4] AS main_call_no, regexp_replace(f[5], '[0-9]+', '#', 'g') AS template, count(*) AS messages,
+       count(DISTINCT f[1]) AS phones, min(arrived_at) AS first_at, max(arrived_at) AS last_at
+FROM fields GROUP BY 1, 2"""
+
+LABEL_PHONES_SQL = f"""WITH RECURSIVE {DECISIONS}, {ACCEPTED_FIELDS}, {STORED}, apps AS (
+  SELECT f[1] AS row_key, 'default' AS family, 'last_app' AS qualifier, epoch_ms(arrived_at) AS version, f[3] AS value
+  FROM fields WHERE f[1] != ''
+  QUALIFY row_number() OVER (PARTITION BY f[1] ORDER BY arrived_at DESC, file_name DESC, line DESC) = 1
+)
+SELECT * FROM apps
+UNION ALL
+SELECT * FROM stored s ANTI JOIN apps a USING (row_key, family, qualifier, version)"""

@@ -26,6 +26,9 @@ CASES = {
     "write_messages": (sms.write_messages, sms_sql.WRITE_MESSAGES_SQL),
     "resent_files": (sms.resent_files, sms_sql.RESENT_FILES_SQL),
     "identical_files": (sms.identical_files, sms_sql.IDENTICAL_FILES_SQL),
+    "message_templates": (sms.message_templates, sms_sql.MESSAGE_TEMPLATES_SQL),
+    "label_phones_from_messages": (labels.label_phones_from_messages, sms_sql.LABEL_PHONES_SQL),
+    "label_changes": (labels.label_changes, labels_sql.LABEL_CHANGES_SQL),
     "ledger_expire": (sms.ledger_expire, sms_sql.LEDGER_EXPIRE_SQL),
     "ledger_update": (sms.ledger_update, sms_sql.LEDGER_UPDATE_SQL),
     "scan_cells": (labels.scan_cells, labels_sql.SCAN_CELLS_SQL),
