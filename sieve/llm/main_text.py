@@ -24,7 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
-                     | <(script|style|template|noscript|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)
+                     | <(script|style|template|noscript|svg|iframe|textarea|title)\b
+                       (?:(?<=svg)(?:"[^"]*"|'[^']*'|[^>"'])*+(?<=/)>  # only an svg can close itself
+                         |.*?(?:</\1\s*>|\Z))
                      | <[/!?a-z](?:"[^"]*"|'[^']*'|[^>"'])*+>
                      | <[/!?a-z][^>]*(?:>|\Z)""", re.S | re.I | re.X)
 TAG_NAME = re.compile(r"</?([a-z][a-z0-9:-]*)", re.I)

@@ -32,6 +32,14 @@ def test_broken_and_empty_pages():
     assert extract("<p>1 < 2 and 3 > 2</p>") == "1 < 2 and 3 > 2"
 
 
+def test_text_after_a_self_closed_icon():
+    icon = '<svg class="share" data-path="a>b" viewBox="0 0 8 8"/>'
+    drawn = "<svg><title>Not text</title><path d='M0 0'/></svg>"
+    for page in (f"{icon}<p>One</p>{icon}<p>two {icon}three</p>", f"<SVG/><p>One</p>{drawn}<p>two <svg />three</p>{drawn}"):
+        assert extract(page) == "One\n\ntwo three"
+    assert extract("<script src=a />var no</script><p>One") == "One"
+
+
 def test_weights_learnt_from_labelled_pages(spark):
     links = "".join(f"<div><span>Link {i}</span></div>" for i in range(12))
     page = HEAD + links + "<article>" + ARTICLE + "</article>" + links
