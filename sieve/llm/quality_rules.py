@@ -26,8 +26,9 @@ from sieve.llm.staging import materialize
 WINDOW_WORDS = 8
 FEATURES = ("word_length", "symbols", "repeats", "line_repeats")
 
-# Share of a group's rows that the estimate rests on.
-CORE_SHARE = 0.75
+# Share of a group's rows that the estimate rests on. Half withstands the most
+# junk: a larger core takes junk in once the ordinary rows no longer fill it.
+CORE_SHARE = 0.5
 # Concentration steps from each start; each lowers the determinant, and more
 # than a few change it little.
 STEPS = 3
