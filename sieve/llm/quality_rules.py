@@ -185,8 +185,9 @@ def judge(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
     ``kept`` is false if the fixed limits fail or the scaled squared distance
     from the row's language and source is beyond the limit. Null languages
     and sources are groups of their own; groups under ``LEAST_GROUP`` rows
-    are pooled by language, then over all rows, and if even those are too few
-    the fixed limits alone decide. Columns of the added names are replaced;
+    are compared with all rows of their language, or of the table if the
+    language has too few as well. In a table with hardly any rows the fixed
+    limits alone decide. Columns of the added names are replaced;
     an empty table gives no rows.
     """
     return judge_counted(materialize(with_text_statistics(docs, text_column), "counted"), lang_column, source_column)
@@ -200,12 +201,15 @@ def judge_counted(counted: DataFrame, lang_column: str = "lang", source_column:
                           F.col("base_failed").alias("_failed"), *[c.alias(f) for f, c in features().items()])
     passed = rows.where(~F.col("_failed")).select("_lang", "_source", *FEATURES)
     sizes = passed.groupBy("_lang", "_source").agg(F.count(F.lit(1)).alias("_rows"))
-    by_lang = sizes.groupBy("_lang").agg(F.sum(F.when(F.col("_rows") < LEAST_GROUP, F.col("_rows"))).alias("_pooled"))
-    group = (F.when(F.col("_rows") >= LEAST_GROUP, F.concat_ws("\n", "_lang", "_source"))
-             .when(F.col("_pooled") >= LEAST_GROUP, F.concat_ws("\n", "_lang", F.lit("*")))
-             .otherwise(F.lit("*")))
+    by_lang = sizes.groupBy("_lang").agg(F.sum("_rows").alias("_lang_rows"))
+    own, of_lang, of_all = F.concat_ws("\n", "_lang", "_source"), F.concat_ws("\n", "_lang", F.lit("*")), F.lit("*")
+    group = (F.when(F.col("_rows") >= LEAST_GROUP, own)
+             .when(F.col("_lang_rows") >= LEAST_GROUP, of_lang).otherwise(of_all))
     groups = materialize(sizes.join(by_lang, "_lang").select("_lang", "_source", group.alias("_group")), "groups")
-    vectors = materialize(passed.join(groups, ["_lang", "_source"]).select("_group", *FEATURES), "vectors")
+    # A row counts in every estimate that its source, language or table needs.
+    members = groups.select("_lang", "_source", F.explode(F.array(own, of_lang, of_all)).alias("_group")) \
+        .join(groups.select("_group").distinct(), "_group", "left_semi")
+    vectors = materialize(passed.join(members, ["_lang", "_source"]).select("_group", *FEATURES), "vectors")
     enough = vectors.groupBy("_group").count().where(F.col("count") >= LEAST_GROUP // 4).select("_group")
     estimates = covariance_estimates(vectors.join(enough, "_group", "left_semi"), ["_group"])
 
