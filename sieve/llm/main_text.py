@@ -145,10 +145,18 @@ def main_text(page: str | None, words: dict[str, float], tags: dict[str, float])
 def learn_weights(pages: DataFrame, id_column: str = "page_id", html_column: str = "html",
                   rows: int = FITTED_PAGES) -> tuple[dict[str, float], dict[str, float]]:
     """Weights of words and tags by kind: the logarithm of how much more often
-    they stand inside a page's labelled main text than outside it. Word
-    weights are at least a tenth and tag weights at most minus a hundredth, so
-    that the scan stays one of positive words and negative tags."""
-    chosen = pages.select(id_column).where(F.col(id_column).isNotNull()).distinct() \
+    they stand inside a page's labelled main text than outside it, over at
+    most ``rows`` of the pages that label theirs. Word weights are at least a
+    tenth and tag weights at most minus a hundredth, so that the scan stays
+    one of positive words and negative tags."""
+    @F.arrow_udf("boolean")
+    def labels_main(pages: pa.Array) -> pa.Array:
+        return pa.array([any(b.in_main for b in blocks_of(p.as_py())) for p in pages], pa.bool_())
+
+    # The pattern spares most pages without a label the reading of their blocks.
+    labelled = pages.where(F.col(id_column).isNotNull() & F.col(html_column).rlike(r"(?i)<(article|main)\b")) \
+        .where(labels_main(html_column))
+    chosen = labelled.select(id_column).distinct() \
         .orderBy(F.xxhash64(id_column)).limit(rows)
     sample = pages.join(F.broadcast(chosen), id_column, "left_semi").select(F.col(html_column).alias("html"))
 

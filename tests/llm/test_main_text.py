@@ -52,3 +52,11 @@ def test_weights_learnt_from_labelled_pages(spark):
     assert got == EXPECTED
     assert M.with_main_text(df.limit(0), (words, tags)).count() == 0
     assert M.learn_weights(df.limit(0)) == ({}, {})
+
+
+def test_weights_rest_on_labelled_pages_however_rare(spark):
+    page = HEAD + "<div>Menu</div><article>" + ARTICLE + "</article><div>Menu</div>"
+    plain = "<p>No label <!-- <article> --> here</p>"
+    df = spark.createDataFrame([(i, page if i % 50 == 7 else plain) for i in range(200)], "page_id long, html string")
+    found = M.learn_weights(df, rows=4)
+    assert found[0] and found == M.learn_weights(df.where("page_id % 50 = 7"), rows=4)
