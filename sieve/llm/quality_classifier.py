@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sieve.llm.labelled import labelled_sample
+from sieve.llm.staging import materialize
 
 PASSAGE_WORDS = 64
 # Characters that get a class of their own, next to the classes of letters,
@@ -23,10 +24,10 @@ PASSAGE_WORDS = 64
 MARKS = b".,;:!?'\"-_()[]{}<>|/\\#$%&*+=@^~"
 HIDDEN = 24
 EPOCHS = 100
-# Labelled documents the classifier is fitted on, at most, and passages taken
-# of each, evenly spaced. Scoring reads every passage.
+# Labelled documents the classifier is fitted on, at most, and their passages
+# in total. A document counts with all its passages or not at all.
 FITTED_ROWS = 3000
-FITTED_PASSAGES = 40
+FITTED_PASSAGES = 120_000
 
 
 def _character_classes() -> np.ndarray:
@@ -156,19 +157,27 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, seed: int = 1, rate: float =
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", folds: int = 3, fold: int = 1,
-          rows: int = FITTED_ROWS) -> AttentionModel:
-    """Fit on at most ``rows`` labelled documents outside the held-out fold."""
+          rows: int = FITTED_ROWS, passages: int = FITTED_PASSAGES) -> AttentionModel:
+    """Fit on every passage of at most ``rows`` labelled documents outside the
+    held-out fold. Documents that would bring the sample over ``passages``
+    passages are left out, in an order that does not depend on their length."""
     @F.arrow_udf("array<float>")
     def encode(texts: pa.Array) -> pa.Array:
-        found = []
-        for text in texts:
-            bag = encode_passages(text.as_py())
-            kept = np.unique(np.linspace(0, len(bag) - 1, FITTED_PASSAGES).round().astype(int))
-            found.append(bag[kept].ravel().astype(np.float32))
-        return pa.array(found, pa.list_(pa.float32()))
-
-    sample = labelled_sample(docs, labels, label, rows, folds, fold).select(
-        encode("text").alias("bag"), "label").toArrow().sort_by("label")
+        return pa.array([encode_passages(text.as_py()).ravel().astype(np.float32) for text in texts],
+                        pa.list_(pa.float32()))
+
+    sample = materialize(labelled_sample(docs, labels, label, rows, folds, fold).select(
+        F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("order"),
+        encode("text").alias("bag"), "label"), "passages")
+    sizes = sample.select("order", "row", (F.size("bag") / ENCODED).cast("int").alias("n")).collect()
+    chosen, room = [], passages
+    for _, row, n in sorted(sizes):
+        if n <= room:
+            chosen.append(row)
+            room -= n
+    if len(chosen) < len(sizes):
+        sample = sample.where(F.col("row").isin(chosen))
+    sample = sample.select("bag", "label").toArrow().sort_by("label")
     bags = [b.values.to_numpy().reshape(-1, ENCODED) for b in sample["bag"]]
     return fit(bags, sample["label"].to_numpy().astype(np.float32))
 

@@ -35,6 +35,21 @@ def test_quality_on_held_out_texts(spark):
     assert Q.with_quality(docs.limit(0), none).count() == 0
 
 
+def test_quality_is_learnt_from_every_passage(spark):
+    # Made-up texts of 80 passages; the telling ones lie between evenly spaced plain ones.
+    spaced = set(np.linspace(0, 79, 40).round().astype(int).tolist())
+    rng, rows = random.Random(3), []
+    for i in range(150):
+        words = [word(rng) for _ in range(80 * Q.PASSAGE_WORDS)]
+        if i % 2:
+            words = [w if k // Q.PASSAGE_WORDS in spaced else w.upper() + "!!" for k, w in enumerate(words)]
+        rows.append((i, " ".join(words), 1 - i % 2))
+    df = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    docs, labels = df.select("doc_id", "text"), df.select("doc_id", "label")
+    assert split_scores(Q.with_quality(docs, Q.train(docs, labels, "label")), labels, 3, 1, 0.5) > 0.97
+    assert Q.train(docs, labels, "label", passages=79).score("any text") == 0.5
+
+
 def test_attention_gradients():
     rng = np.random.default_rng(1)
     bags = [rng.random((n, Q.ENCODED)) for n in (1, 3, 2)]
