@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sieve.llm import (bpe, main_text, mixing, quality_classifier, quality_rules, simhash, toxicity,
-                       vantage_trees, warc)
+from sieve.llm import (bpe, main_text, mixing, periodic_runs, quality_classifier, quality_rules, simhash,
+                       toxicity, vantage_trees, warc)
 from sieve.llm.labelled import held_out
 from sieve.llm.staging import materialize
 from sieve.session import scratch_path
@@ -93,3 +93,19 @@ def archive_and_read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     index = materialize(warc.write_archives(read_table(spark, data_dir, "pages"), folder), "index")
     return warc.read_records(index, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def report_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, the longest one, and digests
+    of all runs and of the text with each run cut to its first period."""
+    found = periodic_runs.with_runs(docs)
+    longest = F.get(F.array_sort(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("minus_length"), r["start"].alias("start"), r["period"].alias("period")))), 0)
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    listed = F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise("")
+    return (found.withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"),
+                    (-F.col("longest.minus_length")).alias("length"), F.col("longest.period").alias("period"),
+                    F.floor(-1000 * F.col("longest.minus_length") / F.col("longest.period")).alias("exponent_milli"),
+                    F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+                    F.sha2(F.col("collapsed_text").cast("binary"), 256).alias("collapsed_sha256")))
