@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sieve.llm import (bpe, main_text, mixing, periodic_runs, quality_classifier, quality_rules, simhash,
-                       toxicity, vantage_trees, warc)
+from sieve.llm import (bpe, main_text, mixing, periodic_runs, private_data, quality_classifier, quality_rules,
+                       simhash, toxicity, vantage_trees, warc)
 from sieve.llm.labelled import held_out
 from sieve.llm.staging import materialize
 from sieve.session import scratch_path
@@ -109,3 +109,16 @@ def report_runs(docs: DataFrame) -> DataFrame:
                     F.floor(-1000 * F.col("longest.minus_length") / F.col("longest.period")).alias("exponent_milli"),
                     F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
                     F.sha2(F.col("collapsed_text").cast("binary"), 256).alias("collapsed_sha256")))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and spans of personal data in every document."""
+    found = private_data.find_private_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("known", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in private_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("known").cast("binary"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
