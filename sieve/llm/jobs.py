@@ -118,7 +118,8 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("known", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in private_data.KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed("known").cast("binary"), 256).alias("base_sha256"),
+    def count(kind: str) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, private_data.KINDS), F.sha2(listed("known").cast("binary"), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))

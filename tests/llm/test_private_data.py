@@ -6,6 +6,7 @@ All addresses, numbers and accounts here are made up for the test.
 import random
 import re
 
+from sieve.llm import jobs
 from sieve.llm import private_data as P
 
 PATTERNS = {
@@ -58,3 +59,12 @@ def test_contexts_find_other_formats(spark):
     assert all(spans[i] == [] for i in range(44, len(lines)))
     assert all(r.known == [] for r in got if r.doc_id is None or r.doc_id >= 40)
     assert P.find_private_data(df.limit(0)).count() == 0
+
+
+def test_report_counts_and_lists(spark, tmp_path):
+    rows = [(1, "a@b.co or +1 (555) 010-0199, 4111 1111 1111 1111"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    first, second = jobs.find_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert (first.n_email, first.n_ip, first.n_card, first.n_phone) == (1, 0, 1, 1)
+    assert first.spans == "email:0:6,phone:10:27,card:29:48"
+    assert (second.n_email, second.spans) == (0, "")
