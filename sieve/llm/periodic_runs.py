@@ -30,7 +30,10 @@ from pyspark.sql import functions as F
 SHORTEST_RUN = 6
 REPEATS = 4
 
-TILE_SCHEMA = "key struct<id:string,text_hash:bigint>, octave int, first int, anchor int, words array<int>"
+# Neighbouring tiles travel in one row of about this many words, or of one tile.
+ROW_WORDS = 2048
+
+TILE_SCHEMA = "key struct<id:string,text_hash:bigint>, octave int, first int, anchor int, tiles int, words array<int>"
 FRAGMENT_SCHEMA = "key struct<id:string,text_hash:bigint>, period int, first int, last int"
 RUNS_TYPE = "array<struct<start:bigint,length:bigint,period:bigint>>"
 
@@ -53,8 +56,9 @@ def _fours(words: np.ndarray) -> np.ndarray:
     return hashed
 
 
-def tiles(words: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
-    """octave, first word, anchor and words of every tile that may touch a run.
+def tiles(words: np.ndarray) -> Iterator[tuple[int, int, int, int, np.ndarray]]:
+    """octave, first word, first anchor, number of tiles and words of all
+    neighbouring tiles that may touch a run.
 
     A run of period ``p`` has at least ``3 * p`` words that return one period
     later. An anchor is therefore followed by ``P`` of them (four if ``P`` is
@@ -87,9 +91,13 @@ def tiles(words: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
             fits[fits] = fours[here[fits]] == fours[there[fits]]
             row, offset = row[fits], offset[fits]
             probe *= 2
-        for anchor in (np.unique(row) * step).tolist():
-            first = max(0, anchor - step)
-            yield octave, first, anchor, words[first:anchor + 5 * octave + 4]
+        anchors = np.unique(row)
+        # Tiles that follow each other share most words: cut where they don't,
+        # and where a row is full.
+        cuts = np.flatnonzero((np.diff(anchors) > 1) | (np.diff(anchors // max(1, ROW_WORDS // step)) > 0)) + 1
+        for group in np.split(anchors * step, cuts) if len(anchors) else []:
+            first = max(0, int(group[0]) - step)
+            yield octave, first, int(group[0]), len(group), words[first:group[-1] + 5 * octave + 4]
         octave *= 2
 
 
@@ -148,15 +156,32 @@ def solve_tile(octave: int, first: int, anchor: int, words: list[int]) -> Iterat
         yield period, anchor - backward, anchor + forward
 
 
+def solve_tiles(key: dict, octave: int, first: int, anchor: int, tiles: int, words: list[int]) -> Iterator[tuple]:
+    """Fragments of neighbouring tiles, joined where they touch."""
+    open_ends: dict[int, tuple[int, int]] = {}
+    for at in range(anchor, anchor + tiles * 2 * octave, 2 * octave):
+        start = max(0, at - 2 * octave)
+        for period, low, high in solve_tile(octave, start, at, words[start - first:at + 5 * octave + 4 - first]):
+            before = open_ends.get(period)
+            if before and low <= before[1]:
+                open_ends[period] = before[0], max(before[1], high)
+            else:
+                if before:
+                    yield period, *before
+                open_ends[period] = low, high
+    for period, ends in open_ends.items():
+        yield period, *ends
+
+
 def _tile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("key", pa.struct([("id", pa.string()), ("text_hash", pa.int64())])), ("octave", pa.int32()),
-                        ("first", pa.int32()), ("anchor", pa.int32()), ("words", pa.list_(pa.int32()))])
+                        ("first", pa.int32()), ("anchor", pa.int32()), ("tiles", pa.int32()), ("words", pa.list_(pa.int32()))])
     for batch in batches:
         rows, held = [], 0
         for key, text in zip(batch.column(0), batch.column(1)):
-            for octave, first, anchor, words in tiles(word_numbers(text.as_py())):
-                rows.append((key.as_py(), octave, first, anchor, words))
-                held += len(words)
+            for row in tiles(word_numbers(text.as_py())):
+                rows.append((key.as_py(), *row))
+                held += len(row[-1])
                 if held > 1_000_000:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
                     rows, held = [], 0
@@ -168,8 +193,7 @@ def _fragment_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     schema = pa.schema([("key", pa.struct([("id", pa.string()), ("text_hash", pa.int64())])), ("period", pa.int32()),
                         ("first", pa.int32()), ("last", pa.int32())])
     for batch in batches:
-        rows = [(tile["key"], *fragment) for tile in batch.to_pylist()
-                for fragment in solve_tile(tile["octave"], tile["first"], tile["anchor"], tile["words"])]
+        rows = [(row["key"], *fragment) for row in batch.to_pylist() for fragment in solve_tiles(**row)]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
