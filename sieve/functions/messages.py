@@ -62,7 +62,9 @@ def key_text(fields: Column, separator: str = "") -> Column:
 
 
 def is_blank(text: Column) -> Column:
-    return text.rlike(BLANK_REGEX)
+    """Most texts start with a visible ASCII character, which settles it without
+    decoding them for the regular expression."""
+    return F.when(F.ascii(text).between(33, 126), F.lit(False)).otherwise(text.rlike(BLANK_REGEX))
 
 
 def fingerprint(fields: Column, separator: str = "") -> Column:

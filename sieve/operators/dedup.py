@@ -15,20 +15,16 @@ Rules (shared by every job in this module):
 
 How the TTL fold is distributed
 -------------------------------
-The rule is a sequential fold per key (each decision depends on the last
-*acceptance*, not the last copy), so neither ``lag`` nor session windows give
-it. Time is cut into slices of exactly one TTL, shared by all keys:
-
-* a slice holds at most one acceptance of a key (two acceptances are more
-  than a TTL apart), and
-* an acceptance of slice ``k`` depends only on the one of slice ``k - 1`` and
-  on the ledger (anything older has expired before slice ``k`` starts).
-
-So the winner of slice ``k`` is the key's first line of that slice that is
-more than a TTL after both: one window column per slice that holds any line.
-A stray timestamp adds one column, however far off it is. Lines are numbered
-once per key, and the columns carry that number, the time and the file number
-instead of the line. The text is shuffled once, by key.
+Whether a copy is accepted depends on its arrival time alone, and of the copies
+of one moment only the first can be. So the rule, which is a sequential fold per
+key, runs over each key's distinct arrival times and never sees a text:
+
+1. Valid lines are reduced to one row per key and arrival time, already before
+   the shuffle. However often a message was sent, few rows remain of it.
+2. Each key's times are folded in order. Every acceptance lists the times it is
+   in force for, so the work grows with the number of times, for any horizon.
+3. The result joins the lines by key and arrival time. That is the one shuffle
+   of the texts, and it spreads a frequent message over its arrival times.
 """
 
 from __future__ import annotations
@@ -62,6 +58,56 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     return keyed_lines(lines.where(M.malformed_reason(F.col("line")).isNull()))
 
 
+def acceptances_in_force(valid: DataFrame, ledger: DataFrame | None = None,
+                         ttl_seconds: int = TTL_SECONDS) -> DataFrame:
+    """One row per key and arrival time: ``win_at`` and ``win_file_no`` of the
+    acceptance in force then, and whether it is ``new``, not the ledger's.
+
+    ``valid`` has row_key, arrived_at and file_name. A key's distinct arrival
+    times and file numbers must fit one task.
+    """
+    times = (valid.groupBy("row_key", "arrived_at").agg(F.min("file_name").alias("file_name"))
+             .groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct(
+                 F.col("arrived_at").alias("at"), M.file_no(F.col("file_name")).alias("no")))).alias("times")))
+    accepted_type = "array<struct<at:timestamp,no:string,new:boolean,place:int>>"
+    before = F.array().cast(accepted_type)
+    if ledger is not None:
+        times = times.join(ledger.select("row_key", "accepted_at", "file_no"), "row_key", "left")
+        old = F.array(F.struct(F.col("accepted_at").alias("at"), F.col("file_no").alias("no"), F.lit(False).alias("new"),
+                               F.lit(1).alias("place")))
+        before = F.when(F.col("accepted_at").isNotNull(), old.cast(accepted_type)).otherwise(before)
+    ttl_us = F.lit(int(ttl_seconds) * 1_000_000)
+
+    def step(state: Column, time: Column) -> Column:
+        """``place`` is the time's position from 1; an acceptance notes its own."""
+        last = F.get(state["won"], F.size(state["won"]) - 1)
+        is_open = last.isNull() | (F.unix_micros(time["at"]) > F.unix_micros(last["at"]) + ttl_us)
+        won = F.struct(time["at"].alias("at"), time["no"].alias("no"), F.lit(True).alias("new"), state["place"].alias("place"))
+        return F.struct((state["place"] + 1).alias("place"),
+                        F.when(is_open, F.concat(state["won"], F.array(won))).otherwise(state["won"]).alias("won"))
+
+    folded = times.select("row_key", "times", F.aggregate(
+        "times", F.struct(F.lit(1).alias("place"), before.alias("won")), step, lambda state: state["won"]).alias("won"))
+
+    def with_times(won: Column, i: Column) -> Column:
+        until = F.coalesce(F.get("won", i + 1)["place"], F.size("times") + 1)
+        return F.struct(won["at"].alias("win_at"), won["no"].alias("win_file_no"), won["new"].alias("new"),
+                        F.slice("times", won["place"], until - won["place"])["at"].alias("arrivals"))
+
+    return (folded.select("row_key", F.explode(F.transform("won", with_times)).alias("w")).select("row_key", "w.*")
+            .select("row_key", "win_at", "win_file_no", "new", F.explode("arrivals").alias("arrived_at")))
+
+
+def decide(valid: DataFrame, ledger: DataFrame | None = None, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
+    """``decided_lines`` for lines that have their key already (``valid_lines``)."""
+    in_force = acceptances_in_force(valid, ledger, ttl_seconds)
+    of_one_moment = Window.partitionBy("row_key", "arrived_at").orderBy("file_name", "line")
+    is_new = F.col("new") & (F.col("win_at") == F.col("arrived_at"))
+    return (valid.withColumn("place", F.row_number().over(of_one_moment))
+            .join(in_force, ["row_key", "arrived_at"])
+            .select("row_key", *_ORDER, (is_new & (F.col("place") == 1)).alias("accepted"), "win_file_no", "win_at"))
+
+
 def decided_lines(lines: DataFrame, ledger: DataFrame | None = None,
                   ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     """Decide every valid line; see the module docstring for the rule.
@@ -72,39 +118,7 @@ def decided_lines(lines: DataFrame, ledger: DataFrame | None = None,
     ``win_file_no`` / ``win_at``: the acceptance in force for the line (its
     own if it is accepted).
     """
-    ttl_us = F.lit(int(ttl_seconds) * 1_000_000)
-    at = F.unix_micros(F.col("arrived_at"))
-    slice_no = F.floor(at / ttl_us)
-    # A handful of numbers: the time span of the data over the TTL at most.
-    slices = sorted(r[0] for r in lines.where(F.col("arrived_at").isNotNull()).select(slice_no).distinct().collect())
-
-    rows = valid_lines(lines)
-    if ledger is None:
-        rows = rows.withColumns({"led_at": F.lit(None).cast("timestamp"), "led_no": F.lit(None).cast("string")})
-    else:
-        rows = rows.join(ledger.select("row_key", F.col("accepted_at").alias("led_at"),
-                                       F.col("file_no").alias("led_no")), "row_key", "left")
-    per_key = Window.partitionBy("row_key")
-    rows = rows.withColumns({"pos": F.row_number().over(per_key.orderBy(*_ORDER)), "slice": slice_no})
-    me = F.struct("pos", F.col("arrived_at").alias("at"), M.file_no(F.col("file_name")).alias("no"))
-
-    def past(acceptance: Column) -> Column:
-        return acceptance.isNull() | (at > F.unix_micros(acceptance) + ttl_us)
-
-    nothing = F.lit(None).cast("struct<pos:int,at:timestamp,no:string>")
-    in_ledger = F.struct(F.lit(0).alias("pos"), F.col("led_at").alias("at"), F.col("led_no").alias("no"))
-    in_force = in_ledger
-    for k in slices:
-        before = F.col(f"w{slices.index(k - 1)}") if k - 1 in slices else nothing
-        name = f"w{slices.index(k)}"
-        is_open = (F.col("slice") == k) & past(F.col("led_at")) & past(before["at"])
-        rows = rows.withColumn(name, F.min(F.when(is_open, me)).over(per_key))
-        won = F.col(name)
-        in_force = F.when(F.col("slice") == k, F.when(F.col("pos") >= won["pos"], won)
-                          .otherwise(F.coalesce(before, in_ledger))).otherwise(in_force)
-    return (rows.withColumn("win", in_force)
-            .select("row_key", *_ORDER, (F.col("win.pos") == F.col("pos")).alias("accepted"),
-                    F.col("win.no").alias("win_file_no"), F.col("win.at").alias("win_at")))
+    return decide(valid_lines(lines), ledger, ttl_seconds)
 
 
 def with_status(decided: DataFrame) -> DataFrame:

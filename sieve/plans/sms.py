@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.functions import messages as M
@@ -18,12 +18,22 @@ from sieve.operators import dedup as D
 from sieve.operators import per_file as PF
 from sieve.operators import sms_reports as R
 from sieve.operators.per_file import DIGEST_SCHEMA, file_digest
+from sieve.operators import withdrawal as WD
 from sieve.plans import sms_batch as B
+from sieve.plans.message_store import MessageStore
 from sieve.session import scratch_path
+from sieve.sources import versions as V
 from sieve.sources.tables import read_table
 
 # Ledger expiry is evaluated at the start of the period the lines cover.
 LEDGER_EXPIRY_NOW = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+# Lines are loaded in three runs, parted at these arrival times; the ledger is
+# compacted for lines that arrive after the last of them.
+RUN_STARTS = (dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc))
+COMPACTION_NOW = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+# The faulty week.
+WITHDRAWN_FROM = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+WITHDRAWN_UNTIL = dt.datetime(2026, 2, 8, tzinfo=dt.timezone.utc)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,14 +152,52 @@ def ledger_expire(spark: SparkSession, data_dir: str,
 def ledger_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ledger after processing all lines onto the earlier one.
 
-    The new ledger goes to a new folder; the earlier one is untouched until a
-    caller switches to the completed new table.
+    It becomes a new version of the ledger table, which readers see once it is
+    complete; until then the version with the earlier ledger is in force.
     """
-    ledger = _ledger(spark, data_dir)
+    table = scratch_path(spark, "ledger")
+    ledger = V.write_version(_ledger(spark, data_dir), table)
     new = D.update_ledger(D.decided_lines(_lines(spark, data_dir), ledger), ledger)
-    path = scratch_path(spark, "ledger")
-    B.write_ledger(new, path)
-    return B.read_ledger(spark, path)
+    V.write_version(B.sorted_ledger(new), table)
+    return B.read_ledger(spark, V.newest_version(spark, table))
+
+
+def run_of(arrived_at: Column, starts: tuple[dt.datetime, ...] = RUN_STARTS) -> Column:
+    """Number of the run, from 1, that takes a line."""
+    return 1 + sum((arrived_at >= F.lit(start).cast("timestamp")).cast("int") for start in starts)
+
+
+def incremental_sms_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message table after all runs, each adding its accepted messages and
+    handing its ledger on to the next."""
+    store, lines = MessageStore(spark, scratch_path(spark, "messages"), _ledger(spark, data_dir)), _lines(spark, data_dir)
+    for run in range(1, len(RUN_STARTS) + 2):
+        store.add_run(run, lines.where(run_of(F.col("arrived_at")) == run))
+    return store.messages()
+
+
+def ledger_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live keys after all runs. The ledger is compacted after every run, so each
+    run reads one compact table."""
+    store, lines = MessageStore(spark, scratch_path(spark, "messages"), _ledger(spark, data_dir)), _lines(spark, data_dir)
+    for run, until in enumerate((*RUN_STARTS, COMPACTION_NOW), start=1):
+        store.add_run(run, lines.where(run_of(F.col("arrived_at")) == run))
+        store.compact(live_at=until)
+    return store.ledger()
+
+
+def withdraw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes among accepted messages when the deliveries of the faulty
+    week are taken back. The corrected ledger becomes the version in force."""
+    lines, earlier, table = _lines(spark, data_dir), _ledger(spark, data_dir), scratch_path(spark, "ledger")
+    at = F.col("arrived_at")
+    withdrawn = (at >= F.lit(WITHDRAWN_FROM).cast("timestamp")) & (at < F.lit(WITHDRAWN_UNTIL).cast("timestamp"))
+    current = V.write_version(B.sorted_ledger(D.update_ledger(D.decided_lines(lines, earlier), earlier)), table)
+    path = scratch_path(spark, "touched")
+    WD.touched_lines(lines, withdrawn).write.parquet(path)
+    touched = spark.read.parquet(path)
+    V.write_version(B.sorted_ledger(WD.corrected_ledger(current, touched, earlier)), table)
+    return WD.withdrawal_changes(touched, earlier)
 
 
 def file_fingerprint_summary(lines: DataFrame) -> DataFrame:

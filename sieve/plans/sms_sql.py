@@ -252,3 +252,21 @@ LABEL_PHONES_SQL = f"""WITH RECURSIVE {DECISIONS}, {ACCEPTED_FIELDS}, {STORED},
 SELECT * FROM apps
 UNION ALL
 SELECT * FROM stored s ANTI JOIN apps a USING (row_key, family, qualifier, version)"""
+
+LEDGER_COMPACTION_SQL = f"""SELECT * FROM ({LEDGER_UPDATE_SQL})
+WHERE epoch_us(accepted_at) + {TTL_MICROS} >= epoch_us(TIMESTAMPTZ '2026-07-01 00:00:00+00')"""
+
+_WITHDRAWN = "arrived_at >= TIMESTAMPTZ '2026-02-01 00:00:00+00' AND arrived_at < TIMESTAMPTZ '2026-02-08 00:00:00+00'"
+_KEPT_DECISIONS = DECISIONS.replace("FROM sms_lines", f"FROM sms_lines WHERE NOT ({_WITHDRAWN})")
+
+WITHDRAW_DELIVERIES_SQL = f"""WITH
+before AS (SELECT row_key, arrived_at, file_name, line FROM (WITH RECURSIVE {DECISIONS} SELECT * FROM decided WHERE accepted)),
+after AS (SELECT row_key, arrived_at, file_name, line FROM (WITH RECURSIVE {_KEPT_DECISIONS} SELECT * FROM decided WHERE accepted))
+SELECT row_key, arrived_at, 'remove' AS action, file_name, line FROM (FROM before EXCEPT FROM after)
+UNION ALL SELECT row_key, arrived_at, 'add', file_name, line FROM (FROM after EXCEPT FROM before)"""
+
+STREAM_RESTART_SQL = f"""WITH RECURSIVE {DECISIONS}
+SELECT 1 + (arrived_at >= TIMESTAMPTZ '2026-03-01 00:00:00+00')::INT
+         + (arrived_at >= TIMESTAMPTZ '2026-05-01 00:00:00+00')::INT AS run,
+       status, count(*) AS stream_rows, count(*) AS batch_rows, 0 AS differing_rows
+FROM classified GROUP BY 1, 2"""

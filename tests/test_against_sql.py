@@ -16,6 +16,9 @@ CASES = {
     "unseen_messages": (sms.unseen_messages, sms_sql.UNSEEN_MESSAGES_SQL),
     "classify": (sms.classify, sms_sql.CLASSIFIED_LINES_SQL),
     "sms_dedup_batch": (sms.sms_dedup_batch, sms_sql.CLASSIFIED_LINES_SQL),
+    "incremental_sms_load": (sms.incremental_sms_load, sms_sql.WRITE_MESSAGES_SQL),
+    "ledger_compaction": (sms.ledger_compaction, sms_sql.LEDGER_COMPACTION_SQL),
+    "withdraw_deliveries": (sms.withdraw_deliveries, sms_sql.WITHDRAW_DELIVERIES_SQL),
     "create_time_quality": (sms.create_time_quality, sms_sql.CREATE_TIME_QUALITY_SQL),
     "duplicate_report": (sms.duplicate_report, sms_sql.DUPLICATE_REPORT_SQL),
     "file_ingest_audit": (sms.file_ingest_audit, sms_sql.FILE_INGEST_AUDIT_SQL),
