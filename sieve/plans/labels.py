@@ -90,7 +90,7 @@ def multi_get(spark, data_dir, family: str = C.DEFAULT_FAMILY, version: int = 0)
 
 
 def search_entities(spark, data_dir, equals=None, version: int = 0):
-    return C.search_entities(_cells(spark, data_dir), equals or {"tag": "VIP"}, version)
+    return C.search_entities(_cells(spark, data_dir), {"tag": "VIP"} if equals is None else equals, version)
 
 
 def page_by_key(spark, data_dir, start_row: str = PAGE_START, page_size: int = PAGE_SIZE):

@@ -36,12 +36,14 @@ def one_object(payload: Column, schema: T.StructType) -> Column:
     """The payload's fields if it is exactly one JSON object, else null.
 
     Parsed as the only element of an array, so a second object or text after
-    the first is an error instead of being ignored. White space around the
-    object is allowed; single quotes and NaN are not JSON.
+    the first is an error instead of being ignored; and as the only field of an
+    object, as a payload can close the array itself but not both. White space
+    around the object is allowed; single quotes and NaN are not JSON.
     """
     options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     parsed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(schema), options)
-    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
+    field = F.from_json(F.concat(F.lit('{"x":'), payload, F.lit("}")), T.StructType([T.StructField("x", schema)]), options)
+    return F.when((F.size(parsed) == 1) & field["x"].isNotNull(), F.get(parsed, 0))
 
 
 def with_parsed(feed: DataFrame) -> DataFrame:

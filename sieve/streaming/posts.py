@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from sieve.functions import tokens as TK
 from sieve.sources import json_posts as J
-from sieve.streaming.commits import BatchTables
+from sieve.sources import versions as V
 
 TEXT_ONLY_SCHEMA = T.StructType([T.StructField("text", T.StringType())])
 POST_TEXT_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
@@ -60,7 +60,7 @@ def running_hashtag_counts(feed: DataFrame, redelivery_horizon: str | None = Non
     them, which bounds the state; without it every id is kept, which is
     exact whatever the delay between deliveries.
     """
-    valid = J.with_parsed(feed).where(F.col("valid") & F.rtrim(F.col("payload")).endswith("}"))
+    valid = J.with_parsed(feed).where("valid")
     posts = valid.select(F.col("j.id").alias("id"), F.col("j.text").alias("text"), "received_at")
     if redelivery_horizon:
         posts = (posts.withWatermark("received_at", redelivery_horizon)
@@ -72,22 +72,21 @@ def running_hashtag_counts(feed: DataFrame, redelivery_horizon: str | None = Non
 
 
 class TopHashtagStream:
-    """Running top-k hashtags, republished after every batch."""
+    """Running top-k hashtags; every batch publishes a new version of the table.
+
+    A replayed batch publishes the same rows again, so readers see no change.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str, k: int = 10):
         self.spark = spark
         self.k = k
-        self.tables = BatchTables(spark, out_dir)
+        self.table = out_dir.rstrip("/")
 
     def process_batch(self, counts: DataFrame, batch_id: int) -> None:
-        if self.tables.is_committed(batch_id):
-            return
         order = (F.col("uses").desc(), F.col("hashtag").asc())
         top = (counts.orderBy(*order).limit(self.k)
                .withColumn("rank", F.row_number().over(Window.orderBy(*order))))
-        attempt = self.tables.new_attempt()
-        self.tables.write("top", top, batch_id, attempt)
-        self.tables.commit(batch_id, attempt)
+        V.write_version(top, self.table)
 
     def run(self, folder: str, checkpoint: str, available_now: bool = True,
             max_files_per_trigger: int | None = None, redelivery_horizon: str | None = None):
@@ -102,7 +101,7 @@ class TopHashtagStream:
         return writer.start()
 
     def latest(self) -> DataFrame:
-        """The top-k published by the latest committed batch."""
-        rows = self.tables.read("top", TOP_SCHEMA, with_batch_id=True)
-        last = rows.agg(F.max("batch_id").alias("batch_id"))
-        return rows.join(last, "batch_id").select("hashtag", "uses")
+        """The top-k after the latest complete batch."""
+        newest = V.newest_version(self.spark, self.table)
+        rows = self.spark.read.schema(TOP_SCHEMA).parquet(newest) if newest else self.spark.createDataFrame([], TOP_SCHEMA)
+        return rows.select("hashtag", "uses")

@@ -120,3 +120,26 @@ def test_post_streams_survive_a_restart(spark, tmp_path, sf001):
     expected_texts = SP.post_text(feed)
     assert texts.count() == expected_texts.count()
     assert texts.exceptAll(expected_texts).count() == 0
+
+
+def test_second_cut_by_files_is_counted_once(spark, tmp_path):
+    from sieve.streaming.words import LINE_FILE_SCHEMA, WordCountStream
+
+    def at(seconds):
+        return T0 + dt.timedelta(seconds=seconds)
+
+    landing = tmp_path / "lines"
+    job = WordCountStream(spark, str(tmp_path / "words"), late_seconds=0)
+    waves = [[[(0.1, "a b"), (1.2, "a")], [(1.7, "a"), (1.9, " ")], [(5.0, "b")]], [[(7.5, "a"), (7.6, "a a")], [(8, "")]]]
+    landed = 0
+    for wave in waves:
+        for rows in wave:
+            lines = spark.createDataFrame([(i, at(s), line) for i, (s, line) in enumerate(rows)], LINE_FILE_SCHEMA)
+            lines.coalesce(1).write.mode("append").parquet(str(landing))
+            new = max(landing.glob("part-*"), key=lambda p: p.stat().st_mtime_ns)
+            os.utime(new, (1000 + landed, 1000 + landed))
+            landed += 1
+        job.run(str(landing), str(tmp_path / "ckpt"), max_files_per_trigger=1)
+    got = sorted((int((r.batch_time.replace(tzinfo=dt.timezone.utc) - T0).total_seconds()), r.word, r.occurrences)
+                 for r in job.counts().collect())
+    assert got == [(0, "a", 1), (0, "b", 1), (1, "a", 2), (5, "b", 1), (7, "a", 3), (8, "", 1)]

@@ -7,11 +7,9 @@ from sieve.functions import messages as M
 from sieve.functions import tokens as TK
 from sieve.operators import dedup as D
 from sieve.operators import sms_reports as R
-from sieve.sources import delimited, json_posts
-from sieve.streaming.commits import BatchTables
-from sieve.streaming.posts import post_text
+from sieve.sources import delimited, json_posts, versions
+from sieve.streaming.posts import post_text, running_hashtag_counts
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DAY = 86400
 
@@ -68,12 +66,14 @@ def test_time_with_a_line_break_is_unusable(spark):
 def test_payloads_are_exactly_one_json_object(spark):
     good = ['{"id": 1, "text": "a"}', '{"id": 2, "text": "b"}\n', ' {"id": 3, "text": "c", "more": [1]}\t']
     bad = ['{"id": 4}{"id": 5}', '{"id": 6} oops}', "{'id': 7}", '{"id": 8, "text": ', "", "[]", "null", '[{"id": 9}]',
-           '{"id": 10},{"id": 11}', None]
+           '{"id": 10},{"id": 11}', None, '{"id": 12}]', '{"id": 13}] oops', '{"id": 14}}', '{"id": 15}, "y": {"id": 16}']
     rows = [(i, None, p) for i, p in enumerate(good + bad)]
     feed = spark.createDataFrame(rows, json_posts.FEED_SCHEMA)
     assert sorted(r.id for r in json_posts.read_json_posts(feed).collect()) == [1, 2, 3]
     assert sorted(r.text for r in post_text(feed).collect()) == ["a", "b", "c"]
     assert json_posts.quarantined_payloads(feed).count() == len(bad)
+    tagged = feed.withColumn("payload", F.replace("payload", F.lit('"text": "'), F.lit('"text": "#')))
+    assert sorted(r.hashtag for r in running_hashtag_counts(tagged).collect()) == ["a", "b", "c"]
 
 
 def test_date_without_a_time_is_not_taken_for_a_zone(spark):
@@ -91,11 +91,11 @@ def test_frequent_senders_of_nothing(spark):
     assert R.approx_top_senders(lines(spark, [("a", "no fields", 0)])).count() == 0
 
 
-def test_empty_commit_marker_does_not_lose_the_batch(spark, tmp_path):
-    tables = BatchTables(spark, str(tmp_path))
-    (tmp_path / "_commits").mkdir()
-    (tmp_path / "_commits" / "0").touch()
-    assert not tables.is_committed(0)
-    tables.write("t", spark.createDataFrame([(1,)], "x long"), 0, "second")
-    assert tables.commit(0, "second") and tables.is_committed(0) and not tables.commit(0, "third")
-    assert [r.x for r in tables.read("t", T.StructType([T.StructField("x", T.LongType())])).collect()] == [1]
+def test_unfinished_version_is_passed_over(spark, tmp_path):
+    table = str(tmp_path)
+    assert versions.newest_version(spark, table) is None
+    versions.write_version(spark.range(3), table)
+    (tmp_path / "version=2").mkdir()
+    assert versions.newest_version(spark, table).endswith("version=1")
+    assert versions.write_version(spark.range(4), table).count() == 4
+    assert versions.newest_version(spark, table).endswith("version=3")
