@@ -5,9 +5,10 @@ tags negative, each by the kind of element, and a linear scan finds the
 contiguous region with the largest sum. The weights are learnt from pages
 that label their own main text with an ``article`` or ``main`` element.
 
-Elements that are never part of an article (scripts, forms, menus, elements
-named as adverts, notices, comments and the like) are left out before the
-scan, wherever they stand.
+Elements that are no part of an article (menus, forms, elements named as
+adverts, notices, comments and the like) are left out before the scan, wherever
+they stand, but not where they hold the article itself: many pages wrap all
+they have in a form or in something named after a sidebar.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
                      | <[/!?a-z][^>]*(?:>|\Z)""", re.S | re.I | re.X)
 TAG_NAME = re.compile(r"</?([a-z][a-z0-9:-]*)", re.I)
 NAMING = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-HIDDEN = re.compile(r"""\shidden(?=[\s>=/])|display\s*:\s*none""", re.I)
+HIDDEN = re.compile(r"""\sstyle\s*=\s*(?:"[^"]*display\s*:\s*none|'[^']*display\s*:\s*none|display:none)
+                     | ^(?:"[^"]*"|'[^']*'|[^"'>])*?\shidden(?=[\s>=/])""", re.I | re.X)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -44,6 +46,11 @@ LEFT_OUT_NAMES = frozenset("""ad ads advert adverts advertisement advertising ba
     navigation newsletter notice notices notification pagination pager popup promo promoted promotion recommended
     related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription
     toolbar widget complementary alert alertdialog""".split())
+# Other parts that such names may have. With any further word a name says
+# something else: "related-posts" is left out, "related-work" and "no-ads" aren't.
+NEUTRAL_NAMES = frozenset("""area articles bar block bottom box button buttons center column container content form
+    global group header icons id inner item items left links list main media module outer page panel posts primary
+    right row secondary section site slot stories text thread title top unit wrap wrapper""".split())
 MAIN = frozenset(("article", "main"))
 
 # Weight of words and tags of kinds that no labelled page shows.
@@ -53,9 +60,22 @@ FITTED_PAGES = 2000
 
 
 def _named_as_extra(tag: str) -> bool:
-    names = " ".join(value for _, value in NAMING.findall(tag))
-    words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())
-    return not LEFT_OUT_NAMES.isdisjoint(words)
+    for _, names in NAMING.findall(tag):
+        for name in names.strip("\"'").split():
+            words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower())
+            if not LEFT_OUT_NAMES.isdisjoint(words) and all(w in LEFT_OUT_NAMES or w in NEUTRAL_NAMES for w in words):
+                return True
+    return False
+
+
+@dataclass
+class Extra:
+    """An element that seems to be no part of the article."""
+    around: int  # the extra it stands in, -1 for none
+    by_tag: bool
+    words: int = 0
+    holds_main: bool = False
+    holds_paragraph: bool = False
 
 
 @dataclass
@@ -71,25 +91,60 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
+@dataclass
+class Open:
+    """An open element; what holds for all inside it is noted once."""
+    name: str
+    kind: str
+    in_main: bool
+    extra: int
+
+
+def _left_out(extras: list[Extra], plain_words: int) -> list[bool]:
+    """Which extras are left out: all but those that hold the article. Without
+    an article or main element, that is one with paragraphs beside which the
+    page has next to no text."""
+    for extra in reversed(extras):
+        if extra.around >= 0:
+            outer = extras[extra.around]
+            outer.words += extra.words
+            outer.holds_main |= extra.holds_main
+            outer.holds_paragraph |= extra.holds_paragraph
+    out = [False]  # its last item stands for "in no extra", index -1
+    for extra in extras:
+        article = extra.holds_main or (not extra.by_tag and extra.holds_paragraph and extra.words > 4 * plain_words)
+        out.insert(len(out) - 1, not article or out[extra.around])
+    return out
+
+
 def blocks_of(page: str) -> Iterator[Block]:
     """Blocks of a page in order, without the elements that are left out. The
     last block may be empty and hold only closing tags."""
-    stack: list[tuple[str, bool]] = []  # open elements, and whether each is left out
-
-    def block(tags: list[tuple[str, bool]]) -> Block:
-        kind = next((n for n, _ in reversed(stack) if n in BLOCKS), "body")
-        return Block(kind, any(n in MAIN for n, _ in stack), tags)
+    stack, open_names = [Open("", "body", False, -1)], Counter()
+    extras: list[Extra] = []
+    # Blocks with the extra that each part and tag stands in.
+    found: list[tuple[str, bool, list, list]] = [("body", False, [], [])]
+    plain_words = 0
 
     def close(name: str) -> None:
-        for k in range(len(stack) - 1, -1, -1):
-            if stack[k][0] == name:
-                del stack[k:]
+        while open_names[name]:
+            closed = stack.pop().name
+            open_names[closed] -= 1
+            if closed == name:
                 return
 
-    left_out, at, current = False, 0, block([])
+    def add_text(text: str) -> None:
+        nonlocal plain_words
+        if text:
+            found[-1][3].append((text, stack[-1].extra))
+            if stack[-1].extra >= 0:
+                extras[stack[-1].extra].words += len(text.split())
+            else:
+                plain_words += len(text.split())
+
+    at = 0
     for token in TOKEN.finditer(page):
-        if not left_out:
-            current.parts.append(page[at:token.start()])
+        add_text(page[at:token.start()])
         at = token.end()
         tag = token.group()
         name = TAG_NAME.match(tag)
@@ -97,33 +152,44 @@ def blocks_of(page: str) -> Iterator[Block]:
             continue
         name, closing = name.group(1).lower(), tag[1] == "/"
         if name == "br":
-            current.parts.append(" ")
+            add_text(" ")
             continue
+        before = stack[-1].extra
         if closing:
             close(name)
         else:
-            if name in BLOCKS and any(n == "p" for n, _ in stack):
+            if name in BLOCKS and open_names["p"]:
                 close("p")
-            if name in ("li", "option", "td", "th", "tr", "dd", "dt") and stack and stack[-1][0] == name:
-                stack.pop()
+            if name in ("li", "option", "td", "th", "tr", "dd", "dt") and stack[-1].name == name:
+                close(name)
+            outer = stack[-1]
             if name not in VOID:
-                page_header = name == "header" and not any(n in MAIN for n, _ in stack)
-                extra = name in LEFT_OUT or page_header or (
-                    name not in ("html", "body", "article", "main") and (_named_as_extra(tag) or bool(HIDDEN.search(tag))))
-                stack.append((name, extra))
-        was_left_out, left_out = left_out, any(extra for _, extra in stack)
-        counted = [] if was_left_out or left_out else [(name, any(n in MAIN for n, _ in stack))]
+                by_tag = name in LEFT_OUT - {"form"} or (name == "header" and not outer.in_main)
+                extra = outer.extra
+                if by_tag or name == "form" or (name not in ("html", "body", "main")
+                                                and (_named_as_extra(tag) or bool(HIDDEN.search(tag)))):
+                    extras.append(Extra(extra, by_tag))
+                    extra = len(extras) - 1
+                elif extra >= 0:
+                    extras[extra].holds_main |= name in MAIN
+                    extras[extra].holds_paragraph |= name == "p"
+                stack.append(Open(name, name if name in BLOCKS else outer.kind, outer.in_main or name in MAIN, extra))
+                open_names[name] += 1
+        inner = stack[-1]
         if name in BLOCKS:
-            if "".join(current.parts).strip():
-                yield current
-                current = block(counted)
-            else:
-                current = block([*current.tags, *counted])
-        else:
-            current.tags += counted
-    if not left_out:
-        current.parts.append(page[at:])
-    yield current
+            found.append((inner.kind, inner.in_main, [], []))
+        # A tag at the edge of an extra belongs to it.
+        found[-1][2].append(((name, inner.in_main), max(before, inner.extra)))
+    add_text(page[at:])
+
+    left_out, tags = _left_out(extras, plain_words), []
+    for kind, in_main, block_tags, parts in found:
+        tags += [tag for tag, extra in block_tags if not left_out[extra]]
+        kept = [text for text, extra in parts if not left_out[extra]]
+        if "".join(kept).strip():
+            yield Block(kind, in_main, tags, kept)
+            tags = []
+    yield Block("body", False, tags)
 
 
 def main_text(page: str | None, words: dict[str, float], tags: dict[str, float]) -> str:

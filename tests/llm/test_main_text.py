@@ -60,3 +60,31 @@ def test_weights_rest_on_labelled_pages_however_rare(spark):
     df = spark.createDataFrame([(i, page if i % 50 == 7 else plain) for i in range(200)], "page_id long, html string")
     found = M.learn_weights(df, rows=4)
     assert found[0] and found == M.learn_weights(df.where("page_id % 50 = 7"), rows=4)
+
+
+def test_articles_in_misleading_elements():
+    plain = "<p>" + "Some words of the article. " * 8 + "</p>"
+    expected = "\n\n".join([" ".join(["Some words of the article."] * 8)] * 3)
+    for opening, closing in (('<div class="layout has-sidebar">', "</div>"), ('<div class="no-ads">', "</div>"),
+                             ("<form action=/>", "</form>"), ('<div class="social-wrapper">', "</div>")):
+        for inner, end in (("<article>", "</article>"), ("<div>", "</div>")):
+            page = f"{HEAD}{opening}<nav>Home News</nav>{inner}{plain * 3}{end}{closing}<footer>All rights reserved</footer>"
+            assert extract(page) == expected, page
+    kept = ('<section id="related-work">', '<div class="social-history">', '<p title="the hidden costs of tea">',
+            "<div data-text='display: none'>")
+    for opening in kept:
+        page = f"{HEAD}<article>{plain}{opening}{plain}</article>"
+        assert extract(page).count("Some words") == 16, opening
+    gone = ('<div class="related-posts">', "<div hidden>", '<div style="color:red; display: none">', '<div id="adSlot3">')
+    for opening in gone:
+        assert extract(f"{HEAD}<article>{plain}{opening}{plain}</div></article>").count("Some words") == 8, opening
+    comments = "<div id=comments>" + f'<article class="comment">{plain}</article>' * 3 + "</div>"
+    assert extract(f"{HEAD}<article>{plain}</article>{comments}").count("Some words") == 8
+    assert extract(HEAD + EXTRAS + "<footer><p>Contact and imprint</p></footer>") == ""
+
+
+def test_very_long_page_of_unclosed_tags():
+    page = "<div><b class=ad><i>word </x>" * 40_000
+    assert extract(page) == ""
+    light = dict.fromkeys(("div", "i", "x"), -0.01)
+    assert M.main_text("<div><i>word </x>" * 40_000, {}, light).count("word") == 40_000
