@@ -212,7 +212,9 @@ def find_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
     key, and their runs are listed once.
     """
     keyed = docs.select(document_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
-    tiled = keyed.mapInArrow(_tile_batches, TILE_SCHEMA).repartition("key", "octave", "anchor")
+    # A stated number of tasks: small as the rows are, each takes long to solve.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiled = keyed.mapInArrow(_tile_batches, TILE_SCHEMA).repartition(tasks, "key", "octave", "anchor")
     fragments = tiled.mapInArrow(_fragment_batches, FRAGMENT_SCHEMA)
     in_order = Window.partitionBy("key", "period").orderBy("first", "last")
     earlier = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
