@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sieve.operators import cells as C
 from sieve.operators import dedup as D
 from sieve.operators import sms_reports as R
+from sieve.operators.search_index import SearchIndex
 from sieve.session import scratch_path
 from sieve.sources.tables import read_table
 
@@ -177,3 +178,12 @@ def label_phones_from_messages(spark, data_dir):
     latest = R.latest_apps(decided)
     new = C.pairs_to_cells(latest, "phone_id", "app_name", C.DEFAULT_FAMILY, "last_app", F.unix_millis("arrived_at"))
     return _write_read(spark, C.upsert_cells(_cells(spark, data_dir), new), "cells")
+
+
+def entity_search_index(spark, data_dir):
+    """Index the label store, bring the index up to date with newly written
+    entities, and return its entries."""
+    index = SearchIndex(spark, scratch_path(spark, "search-index"))
+    index.build(_cells(spark, data_dir))
+    index.add_entities(_entities_in(spark, data_dir))
+    return index.entries()

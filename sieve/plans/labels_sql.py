@@ -164,3 +164,11 @@ LABEL_CHANGES_SQL = f"""WITH {STORED}, old AS (
 SELECT row_key, family, qualifier, old_value, new_value, version
 FROM new LEFT JOIN old USING (row_key, family, qualifier)
 WHERE old_value IS DISTINCT FROM new_value"""
+
+ENTITY_SEARCH_INDEX_SQL = f"""WITH {STORED}, {NEW_ENTITY_CELLS}, merged AS (
+  SELECT * FROM new_cells
+  UNION ALL SELECT * FROM stored s WHERE NOT EXISTS (SELECT 1 FROM new_cells n
+    WHERE n.row_key = s.row_key AND n.family = s.family AND n.qualifier = s.qualifier AND n.version = s.version)
+)
+SELECT qualifier AS attribute, arg_max(value, family) AS value, row_key, version FROM merged
+GROUP BY qualifier, row_key, version"""

@@ -32,6 +32,7 @@ CASES = {
     "message_templates": (sms.message_templates, sms_sql.MESSAGE_TEMPLATES_SQL),
     "label_phones_from_messages": (labels.label_phones_from_messages, sms_sql.LABEL_PHONES_SQL),
     "label_changes": (labels.label_changes, labels_sql.LABEL_CHANGES_SQL),
+    "entity_search_index": (labels.entity_search_index, labels_sql.ENTITY_SEARCH_INDEX_SQL),
     "ledger_expire": (sms.ledger_expire, sms_sql.LEDGER_EXPIRE_SQL),
     "ledger_update": (sms.ledger_update, sms_sql.LEDGER_UPDATE_SQL),
     "scan_cells": (labels.scan_cells, labels_sql.SCAN_CELLS_SQL),
