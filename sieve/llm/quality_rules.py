@@ -34,6 +34,8 @@ CORE_SHARE = 0.5
 STEPS = 3
 # Groups with fewer rows are judged with their language, then with all rows.
 LEAST_GROUP = 200
+# Parts that a group's rows are dealt over where they meet its estimate.
+SALTS = 64
 # Share of ordinary (normally distributed) rows that may be rejected.
 REJECTED_SHARE = 1e-9
 # Standard deviations no smaller than this, per feature: a group whose core is
@@ -112,10 +114,22 @@ def chi_square_quantile(share: float, degrees: int) -> float:
     return degrees * (1 - part + NormalDist().inv_cdf(share) * part ** 0.5) ** 3
 
 
+def _salt() -> Column:
+    """Deals rows of a stored table over ``SALTS`` parts of their group. It is
+    kept with the row, so recomputed tasks deal alike."""
+    return (F.monotonically_increasing_id() % SALTS).cast("int").alias("_salt")
+
+
+def _join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join rows with a small table of one row per group, copied for every part
+    of the group, so that a large group is no single task's work."""
+    return rows.join(groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), [*keys, "_salt"], how)
+
+
 def _with_distance(rows: DataFrame, estimates: DataFrame, keys: list[str]) -> DataFrame:
     """Squared Mahalanobis distance ``distance`` from each row's estimate, by
     forward substitution through the Cholesky factor."""
-    out = rows.join(estimates, keys, "left")
+    out = _join_groups(rows, estimates, keys, "left")
     solved: list[str] = []
     for i, name in enumerate(FEATURES):
         rest = reduce(lambda a, j: a - F.col(f"l{i}{j}") * F.col(solved[j]), range(i), F.col(name) - F.col(f"m{i}"))
@@ -152,19 +166,20 @@ def covariance_estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
     that of a normal sample.
     """
     by = [*keys, "start"]
+    rows = rows if "_salt" in rows.columns else rows.select("*", _salt())
     medians = rows.groupBy(*keys).agg(*[F.percentile_approx(f, 0.5, 1000).alias(f"q{i}") for i, f in enumerate(FEATURES)])
-    deviations = rows.join(medians, keys).select("*", *[
+    deviations = _join_groups(rows, medians, keys).select("*", *[
         F.abs(F.col(f) - F.col(f"q{i}")).alias(f"d{i}") for i, f in enumerate(FEATURES)])
     scales = deviations.groupBy(*keys).agg(*[
         F.greatest(F.percentile_approx(f"d{i}", 0.5, 1000), F.lit(s)).alias(f"s{i}") for i, s in enumerate(LEAST_SPREAD)])
     scaled = [F.col(f"d{i}") / F.col(f"s{i}") for i in range(len(FEATURES))]
-    ranked = deviations.join(scales, keys).select(*keys, *FEATURES, F.posexplode(F.array(
+    ranked = _join_groups(deviations, scales, keys).select(*keys, "_salt", *FEATURES, F.posexplode(F.array(
         reduce(lambda a, b: a + b, [x * x for x in scaled]), F.greatest(*scaled))).alias("start", "distance"))
     starts = rows.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1))))
 
     for step in range(STEPS + 1):
         limits = ranked.groupBy(*by).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-        core = ranked.join(limits, by).where(F.col("distance") <= F.col("limit"))
+        core = _join_groups(ranked, limits, by).where(F.col("distance") <= F.col("limit"))
         estimates = materialize(_moments(core, by), "estimates")
         ranked = _with_distance(starts, estimates, by)
 
@@ -172,7 +187,7 @@ def covariance_estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
     columns = [c for c in estimates.columns if c not in by]
     best = estimates.groupBy(*keys).agg(F.min_by(F.struct("start", *columns), determinant).alias("best"))
     best = best.select(*keys, "best.*")
-    middle = ranked.join(best.select(*by), by, "left_semi").groupBy(*keys).agg(
+    middle = _join_groups(ranked, best.select(*by), by).groupBy(*keys).agg(
         (F.percentile_approx("distance", 0.5, 1000) / chi_square_quantile(0.5, len(FEATURES))).alias("scale"))
     return materialize(best.drop("start").join(middle, keys)
                        .withColumn("scale", F.greatest("scale", F.lit(1.0))), "estimates")
@@ -198,8 +213,8 @@ def judge_counted(counted: DataFrame, lang_column: str = "lang", source_column:
     lang, source = (F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c in
                     (lang_column, source_column))
     rows = counted.select(F.struct("*").alias("row"), lang.alias("_lang"), source.alias("_source"),
-                          F.col("base_failed").alias("_failed"), *[c.alias(f) for f, c in features().items()])
-    passed = rows.where(~F.col("_failed")).select("_lang", "_source", *FEATURES)
+                          _salt(), F.col("base_failed").alias("_failed"), *[c.alias(f) for f, c in features().items()])
+    passed = rows.where(~F.col("_failed")).select("_lang", "_source", "_salt", *FEATURES)
     sizes = passed.groupBy("_lang", "_source").agg(F.count(F.lit(1)).alias("_rows"))
     by_lang = sizes.groupBy("_lang").agg(F.sum("_rows").alias("_lang_rows"))
     own, of_lang, of_all = F.concat_ws("\n", "_lang", "_source"), F.concat_ws("\n", "_lang", F.lit("*")), F.lit("*")
@@ -209,9 +224,9 @@ def judge_counted(counted: DataFrame, lang_column: str = "lang", source_column:
     # A row counts in every estimate that its source, language or table needs.
     members = groups.select("_lang", "_source", F.explode(F.array(own, of_lang, of_all)).alias("_group")) \
         .join(groups.select("_group").distinct(), "_group", "left_semi")
-    vectors = materialize(passed.join(members, ["_lang", "_source"]).select("_group", *FEATURES), "vectors")
+    vectors = materialize(_join_groups(passed, members, ["_lang", "_source"]).select("_group", "_salt", *FEATURES), "vectors")
     enough = vectors.groupBy("_group").count().where(F.col("count") >= LEAST_GROUP // 4).select("_group")
-    estimates = covariance_estimates(vectors.join(enough, "_group", "left_semi"), ["_group"])
+    estimates = covariance_estimates(_join_groups(vectors, enough, ["_group"]), ["_group"])
 
     limit = chi_square_quantile(1 - REJECTED_SHARE, len(FEATURES))
     named = groups.join(estimates, "_group", "left")
