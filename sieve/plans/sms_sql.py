@@ -3,7 +3,7 @@ views under their names. Used by the tests to check the Spark jobs.
 
 The TTL rule is stated here as a recursive query (each round finds every
 key's next acceptance: its first line more than the TTL after the last
-one), which is independent of the slice-based Spark implementation.
+one), which is independent of how the Spark jobs fold it.
 """
 
 from sieve.plans.labels_sql import STORED
