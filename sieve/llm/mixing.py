@@ -13,6 +13,7 @@ row per combination that occurs. No row leaves the JVM.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +29,12 @@ TOPICS = {
     "figures": r"\d{6,}",
 }
 
-# Share of all tokens to keep.
-SAMPLED_SHARE = 0.5
-# Target shares are the present ones to this power, scaled to sum to one:
-# below 1 small sources, languages and topics gain weight.
+# Without given targets, shares are the present ones to this power, scaled to
+# sum to one: below 1 small sources, languages and topics gain weight.
 EVENNESS = 0.9
+# The sample is as large as it can be with at most this part of the wanted
+# tokens missing, so that one tiny source cannot shrink it.
+MISSING = 0.01
 # Fitting stops when no margin is off by more than this share of its target,
 # or when a sweep no longer brings the margins closer by a tenth of it (where
 # targets contradict each other).
@@ -46,24 +48,46 @@ def topic_of(text: Column, topics: Mapping[str, str] = TOPICS) -> Column:
     return F.coalesce(*tests, F.lit("general"))
 
 
-def token_targets(cells: DataFrame, margin: str, share: float = SAMPLED_SHARE,
-                  evenness: float = EVENNESS) -> DataFrame:
+def even_shares(cells: DataFrame, margin: str, evenness: float = EVENNESS) -> DataFrame:
+    """``<margin>, share``: the present shares of tokens, evened out."""
+    sums = cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(evenness)).alias("power"))
+    return sums.join(sums.agg(F.sum("power").alias("powers"))).select(margin, (F.col("power") / F.col("powers")).alias("share"))
+
+
+def largest_sample(cells: DataFrame, shares: Mapping[str, DataFrame]) -> float:
+    """The largest part of all tokens, within 2%, that can be kept with these
+    shares of every margin."""
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    sizes = F.transform(F.sequence(F.lit(0), F.lit(600)), lambda i: F.pow(F.lit(0.98), i))
+    found = []
+    for margin, share in shares.items():
+        has = cells.groupBy(margin).agg(F.sum("tokens").alias("tokens"))
+        wanted = share.join(has, margin, "left").select(
+            F.explode(sizes).alias("size"), "share", F.coalesce("tokens", F.lit(0)).alias("tokens"))
+        lacking = wanted.groupBy("size").agg(
+            F.sum(F.greatest(F.col("size") * total * F.col("share") - F.col("tokens"), F.lit(0.0))).alias("lacking"))
+        found.append(lacking.where(F.col("lacking") <= MISSING * total * F.col("size")).agg(F.max("size")).first()[0])
+    # Where a wanted name is missing altogether no size will do: the rest is sampled all the same.
+    return min([size for size in found if size is not None], default=1.0)
+
+
+def token_targets(cells: DataFrame, margin: str, shares: DataFrame, size: float) -> DataFrame:
     """``<margin>, target``: tokens wanted of each source, language or topic,
-    no more than it has."""
+    no more than it has. What has no share isn't wanted."""
     sums = cells.groupBy(margin).agg(F.sum("tokens").alias("tokens"))
-    total = sums.agg(F.sum("tokens").alias("all_tokens"),
-                     F.sum(F.pow("tokens", F.lit(evenness))).alias("all_powers"))
-    wanted = share * F.col("all_tokens") * F.pow("tokens", F.lit(evenness)) / F.col("all_powers")
-    return sums.join(total).select(margin, F.least(wanted, F.col("tokens").cast("double")).alias("target"))
+    total = cells.agg(F.sum("tokens").alias("total"))
+    wanted = size * F.col("total") * F.coalesce("share", F.lit(0.0))
+    return sums.join(shares, margin, "left").join(total).select(
+        margin, F.least(wanted, F.col("tokens").cast("double")).alias("target"))
 
 
-def fit_probabilities(cells: DataFrame, targets: Mapping[str, DataFrame],
-                      start: float = SAMPLED_SHARE) -> DataFrame:
+def fit_probabilities(cells: DataFrame, targets: Mapping[str, DataFrame], start: float = 0.5) -> DataFrame:
     """Add ``probability`` to cells (one column per margin, and ``tokens``).
 
     ``targets`` has a table ``<margin>, target`` per margin. Probabilities
     are held at 1, so where a target asks for more than a margin's cells can
-    give, its shortfall stays and the other margins are still fitted.
+    give, its shortfall stays and the other margins are still fitted;
+    ``shares_reached`` tells which were missed.
     """
     wanted = {m: materialize(t, "targets") for m, t in targets.items()}
     cells = cells.withColumn("probability", F.lit(start))
@@ -72,7 +96,9 @@ def fit_probabilities(cells: DataFrame, targets: Mapping[str, DataFrame],
         off = F.lit(0.0)
         for margin, target in wanted.items():
             expected = cells.groupBy(margin).agg(F.sum(F.col("tokens") * F.col("probability")).alias("expected"))
-            factor = target.join(expected, margin).select(margin, (F.col("target") / F.col("expected")).alias("factor"))
+            # Nothing is expected where another margin doesn't want any of it.
+            factor = target.join(expected, margin).select(
+                margin, F.coalesce(F.try_divide("target", "expected"), F.lit(1.0)).alias("factor"))
             cells = cells.join(factor, margin).withColumn(
                 "probability", F.least(F.col("probability") * F.col("factor"), F.lit(1.0)))
             # A margin already at its target has a factor of one.
@@ -88,10 +114,40 @@ def fit_probabilities(cells: DataFrame, targets: Mapping[str, DataFrame],
     return cells
 
 
+def shares_reached(mixed: DataFrame, shares: Mapping[str, DataFrame]) -> DataFrame:
+    """``margin, name, share, reached, met`` for the output of ``mix``: the
+    wanted share of each name, the share of tokens that the probabilities give
+    it, and whether these agree to a hundredth of all tokens."""
+    reports = []
+    for margin, share in shares.items():
+        sums = mixed.groupBy(F.col(margin).cast("string").alias("name")).agg(
+            F.sum(F.col("tokens") * F.col("probability")).alias("expected"))
+        sums = sums.join(sums.agg(F.sum("expected").alias("total")))
+        wanted = share.select(F.col(margin).cast("string").alias("wanted"), "share")
+        both = sums.join(wanted, F.col("name").eqNullSafe(F.col("wanted")), "full")
+        reached = F.coalesce(F.try_divide("expected", "total"), F.lit(0.0))
+        reports.append(both.select(F.lit(margin).alias("margin"), F.coalesce("name", "wanted").alias("name"),
+                                   F.coalesce("share", F.lit(0.0)).alias("share"), reached.alias("reached"))
+                       .withColumn("met", F.abs(F.col("share") - F.col("reached")) <= MISSING))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def _name(margin: str) -> Column:
+    """A source's or language's name in the cells, where null is one too."""
+    return F.coalesce(F.concat(F.lit("="), F.col(margin).cast("string")), F.lit(""))
+
+
 def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", seed: int = 7,
-        share: float = SAMPLED_SHARE, evenness: float = EVENNESS) -> DataFrame:
+        shares: Mapping[str, DataFrame] | None = None, size: float | None = None,
+        evenness: float = EVENNESS) -> DataFrame:
     """Add ``topic, tokens, probability`` and ``sampled`` to every row.
 
+    ``shares`` may hold a table ``<margin>, share`` for ``source``, ``lang`` and
+    ``topic``, with shares that sum to one; names that it leaves out aren't
+    sampled. Margins without a table get their present shares, evened out.
+    ``size`` is the part of all tokens to keep, by default the largest that the
+    shares allow.
+
     Tokens are words between ASCII white space. The draw depends on the seed,
     id and text alone, so copies of a row share their fate and a rerun gives
     the same sample. Null sources and languages count as categories of their
@@ -99,14 +155,17 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
     the added names are replaced; an empty table gives no rows.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    names = {m: F.coalesce(F.concat(F.lit("="), F.col(m).cast("string")), F.lit("")) for m in ("source", "lang")}
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_column), text), F.lit(1 << 30)) / (1 << 30)
     rows = materialize(docs.select(
         F.struct("*").alias("row"), topic_of(text).alias("topic"), draw.alias("draw"),
         F.regexp_count(text, F.lit(r"[^ \t-\r]+")).cast("long").alias("tokens"),
-        *[c.alias(m) for m, c in names.items()]), "mixing")
+        *[_name(m).alias(m) for m in ("source", "lang")]), "mixing")
     cells = materialize(rows.where("tokens > 0").groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells")
-    fitted = fit_probabilities(cells, {m: token_targets(cells, m, share, evenness) for m in MARGINS}, share)
+    given = {m: t.select((F.col(m) if m == "topic" else _name(m)).alias(m), F.col("share").cast("double"))
+             for m, t in (shares or {}).items()}
+    wanted = {m: given[m] if m in given else even_shares(cells, m, evenness) for m in MARGINS}
+    size = size or largest_sample(cells, wanted)
+    fitted = fit_probabilities(cells, {m: token_targets(cells, m, wanted[m], size) for m in MARGINS}, size)
     # Rounded, so that the order in which sums were added up cannot tip a draw.
     rounded = fitted.select(*MARGINS, F.round("probability", 6).alias("probability"))
     found = rows.join(rounded, list(MARGINS), "left")

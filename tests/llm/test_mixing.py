@@ -12,7 +12,7 @@ def test_expected_tokens_meet_every_margin(spark):
     cells = [(f"s{s}", f"l{lang}", f"t{t}", rng.randint(50, 3000) * (10 if s == 0 else 1))
              for s in range(6) for lang in range(3) for t in range(3) if rng.random() < 0.9]
     df = spark.createDataFrame(cells, "source string, lang string, topic string, tokens long")
-    targets = {m: M.token_targets(df, m, 0.4, 0.9) for m in M.MARGINS}
+    targets = {m: M.token_targets(df, m, M.even_shares(df, m), 0.4) for m in M.MARGINS}
     fitted = M.fit_probabilities(df, targets, 0.4)
     assert fitted.where("probability <= 0 or probability > 1").count() == 0
     for margin, target in targets.items():
@@ -33,11 +33,36 @@ def test_sample_follows_probabilities_and_keeps_odd_rows_apart(spark):
     assert len(out) == len(rows) and {r.draw for r in out} == {"x"}
     assert not [r for r in out if r.doc_id in (9000, 9001) and r.sampled]
     drawn = sum(r.tokens for r in out if r.sampled)
-    assert abs(drawn / sum(r.tokens for r in out) - 0.5) < 0.03
+    assert 0.5 < drawn / sum(r.tokens for r in out) < 1
+    half = M.mix(df, size=0.5).where("sampled").agg(F.sum("tokens")).first()[0]
+    assert abs(half / sum(r.tokens for r in out) - 0.5) < 0.03
     assert sorted(map(str, out)) == sorted(map(str, M.mix(df.repartition(3)).collect()))
     assert M.mix(df.limit(0)).count() == 0
 
 
+def test_given_shares_are_met_or_reported(spark):
+    rows = [(i, "ten words of text that all of these rows share", "en" if i % 2 else "de",
+             "big" if i % 10 else ("small" if i % 20 else None)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    source = spark.createDataFrame([("big", 0.75), ("small", 0.25)], "source string, share double")
+    mixed = M.mix(df, shares={"source": source})
+    # 200 rows are a quarter of the largest sample that has these shares, and no row without a source is wanted.
+    assert mixed.where("source is null and sampled").count() == 0
+    assert abs(mixed.agg(F.sum("probability")).first()[0] - 800) < 30
+    assert {r.name: r.met for r in M.shares_reached(mixed, {"source": source}).collect()} == {
+        "big": True, "small": True, None: True}
+    lacking = spark.createDataFrame([("big", 0.5), ("absent", 0.5)], "source string, share double")
+    report = M.shares_reached(M.mix(df, shares={"source": lacking}), {"source": lacking}).collect()
+    assert {r.name: (round(r.reached, 2), r.met) for r in report} == {
+        "big": (1.0, False), "absent": (0.0, False), "small": (0.0, True), None: (0.0, True)}
+
+
+def test_present_shares_keep_everything(spark):
+    df = spark.createDataFrame([(i, "some words", "en", f"s{i % 3}") for i in range(300)],
+                               "doc_id long, text string, lang string, source string")
+    assert M.mix(df, evenness=1.0).where("sampled").count() == 300
+
+
 def test_topics(spark):
     df = spark.createDataFrame([("Licensed under X",), ("write to me@site.example",), ("call 5551234",), ("",)], "t string")
     assert [r[0] for r in df.select(M.topic_of(F.col("t"))).collect()] == ["licences", "contacts", "figures", "general"]
