@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from sieve.operators import posts as P
+from sieve.operators import post_search as S
 from sieve.session import scratch_path
 from sieve.sources import json_posts as J
 from sieve.sources.tables import read_table
 
 PLACE = "Paris"
+PHRASE = "night market coffee"
 
 
 def _posts(spark, data_dir):
@@ -68,3 +70,15 @@ def read_json_posts(spark, data_dir):
     base = scratch_path(spark, "posts")
     J.write_posts(feed, f"{base}/posts", f"{base}/quarantine")
     return spark.read.parquet(f"{base}/posts")
+
+
+def search_posts(spark, data_dir, phrase: str = PHRASE):
+    """Index the posts' words and find all posts with a word of the phrase."""
+    index = S.PostSearch(spark, scratch_path(spark, "post-search"))
+    index.build(_posts(spark, data_dir))
+    return index.find(phrase)
+
+
+def mention_rank(spark, data_dir):
+    """How influential people are by who mentions them."""
+    return S.mention_rank(_posts(spark, data_dir))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sieve.functions import messages as M
 from sieve.operators import dedup as D
 from sieve.operators import per_file as PF
+from sieve.operators import reach as RE
 from sieve.operators import sms_reports as R
 from sieve.operators.per_file import DIGEST_SCHEMA, file_digest
 from sieve.operators import withdrawal as WD
@@ -241,3 +242,18 @@ def sms_dedup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_time_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily quality of message create times (unusable, ahead, stale, delay)."""
     return R.create_time_quality(_lines(spark, data_dir))
+
+
+def app_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two apps, the phones that get messages from both."""
+    return RE.app_audience_overlap(_lines(spark, data_dir))
+
+
+def phone_message_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each phone's busiest 24 hours, to spot numbers that are being flooded."""
+    return RE.phone_message_peaks(_lines(spark, data_dir))
+
+
+def messages_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message with the labels that its phone had when it arrived."""
+    return RE.messages_with_labels(_lines(spark, data_dir), read_table(spark, data_dir, "label_cells"))

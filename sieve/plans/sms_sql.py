@@ -270,3 +270,42 @@ SELECT 1 + (arrived_at >= TIMESTAMPTZ '2026-03-01 00:00:00+00')::INT
          + (arrived_at >= TIMESTAMPTZ '2026-05-01 00:00:00+00')::INT AS run,
        status, count(*) AS stream_rows, count(*) AS batch_rows, 0 AS differing_rows
 FROM classified GROUP BY 1, 2"""
+
+APP_AUDIENCE_OVERLAP_SQL = f"""WITH {PARSED_LINES},
+reached AS (SELECT DISTINCT trim(f[3], ' ') AS app, f[1] AS phone_id FROM tagged WHERE row_key IS NOT NULL),
+named AS (SELECT * FROM reached WHERE app != '' AND phone_id != ''),
+sizes AS (SELECT app, count(*) AS phones FROM named GROUP BY 1),
+shared AS (SELECT a.app AS app_a, b.app AS app_b, count(*) AS shared_phones
+           FROM named a JOIN named b ON a.phone_id = b.phone_id AND a.app < b.app GROUP BY 1, 2)
+SELECT app_a, app_b, shared_phones, x.phones AS phones_a, y.phones AS phones_b,
+       shared_phones / (x.phones + y.phones - shared_phones) AS similarity
+FROM shared JOIN sizes x ON x.app = app_a JOIN sizes y ON y.app = app_b"""
+
+PHONE_MESSAGE_PEAKS_SQL = f"""WITH {PARSED_LINES},
+messages AS (SELECT DISTINCT f[1] AS phone_id, f[2] AS created, f[4] AS sender, f[5] AS msg,
+                    {EVENT_TIME} AS start FROM tagged WHERE row_key IS NOT NULL),
+timed AS (SELECT phone_id, sender, start, epoch(strptime(start, '%Y-%m-%d %H:%M:%S')) AS sec
+          FROM messages WHERE start IS NOT NULL),
+periods AS (SELECT a.phone_id, a.start AS peak_start, count(*) AS messages, count(DISTINCT b.sender) AS senders
+            FROM (SELECT DISTINCT phone_id, start, sec FROM timed) a
+            JOIN timed b ON a.phone_id = b.phone_id AND b.sec BETWEEN a.sec AND a.sec + 86399 GROUP BY 1, 2)
+SELECT * FROM periods
+QUALIFY row_number() OVER (PARTITION BY phone_id ORDER BY messages DESC, peak_start) = 1"""
+
+MESSAGES_WITH_LABELS_SQL = f"""WITH {PARSED_LINES}, {STORED},
+firsts AS (SELECT row_key, f[1] AS phone_id, arrived_at, f[4] AS main_call_no, f[5] AS msg
+           FROM tagged WHERE row_key IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY arrived_at, file_name, line) = 1),
+labels AS (SELECT m.row_key, s.qualifier, arg_max(s.value, s.version) AS value
+           FROM firsts m JOIN stored s ON s.row_key = m.phone_id AND s.family = 'default'
+                                      AND s.version <= epoch_ms(m.arrived_at) GROUP BY 1, 2),
+maps AS (SELECT row_key, map(list(qualifier), list(value)) AS labels FROM labels GROUP BY 1)
+SELECT m.*, coalesce(l.labels, MAP {{}}) AS labels FROM firsts m LEFT JOIN maps l USING (row_key)"""
+
+ERASE_PHONES_SQL = """WITH held AS (
+  SELECT phone_id, 'phone_profiles' AS table_name FROM phone_profiles
+  UNION ALL SELECT regexp_extract(line, '^[^\\t,]*'), 'sms_lines' FROM sms_lines
+  UNION ALL SELECT row_key, 'label_cells' FROM label_cells
+  UNION ALL SELECT row_key, 'label_entities' FROM label_entities)
+SELECT phone_id, table_name, count(*) AS removed_rows FROM held
+WHERE phone_id IN (SELECT phone_id FROM phone_profiles WHERE tag = 'student') GROUP BY 1, 2"""

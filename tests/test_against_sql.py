@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows, duck
-from sieve.plans import labels, labels_sql, posts, posts_sql, sms, sms_sql, text
+from sieve.plans import erasure, labels, labels_sql, posts, posts_sql, sms, sms_sql, text
 
 CASES = {
     "parse_messages": (sms.parse_messages, sms_sql.PARSE_MESSAGES_SQL),
@@ -33,6 +33,10 @@ CASES = {
     "label_phones_from_messages": (labels.label_phones_from_messages, sms_sql.LABEL_PHONES_SQL),
     "label_changes": (labels.label_changes, labels_sql.LABEL_CHANGES_SQL),
     "entity_search_index": (labels.entity_search_index, labels_sql.ENTITY_SEARCH_INDEX_SQL),
+    "app_audience_overlap": (sms.app_audience_overlap, sms_sql.APP_AUDIENCE_OVERLAP_SQL),
+    "phone_message_peaks": (sms.phone_message_peaks, sms_sql.PHONE_MESSAGE_PEAKS_SQL),
+    "messages_with_labels": (sms.messages_with_labels, sms_sql.MESSAGES_WITH_LABELS_SQL),
+    "erase_phones": (erasure.erase_phones, sms_sql.ERASE_PHONES_SQL),
     "ledger_expire": (sms.ledger_expire, sms_sql.LEDGER_EXPIRE_SQL),
     "ledger_update": (sms.ledger_update, sms_sql.LEDGER_UPDATE_SQL),
     "scan_cells": (labels.scan_cells, labels_sql.SCAN_CELLS_SQL),
