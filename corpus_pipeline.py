@@ -5,6 +5,10 @@ the rest is sampled to balanced shares and encoded. Each stage takes
 ``(spark, docs, data_dir)`` and works on the rows its predecessor kept;
 ``run`` writes every stage's result to the shared folder before the next one
 starts, so a lost executor costs at most part of one stage.
+
+Null and empty texts fail the quality limits and go with the outliers, if not
+before. Null ids, languages and sources are kept as they are. An empty table
+gives an empty table. Further columns keep their values, whatever their names.
 """
 
 from __future__ import annotations
@@ -18,16 +22,30 @@ from sieve.llm.staging import materialize
 from sieve.sources.tables import read_table
 
 
+USED_COLUMNS = ("doc_id", "text", "lang", "source")
+
+
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """Further columns in one, so that none is taken for a stage's result."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in USED_COLUMNS]
+    return docs.select(*USED_COLUMNS, F.struct(*others).alias("_others")) if others else docs
+
+
+def _restored(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows with the columns that they had before ``_set_aside``."""
+    return rows.select(*[F.col(c) if c in USED_COLUMNS else F.col(f"_others.`{c}`") for c in columns])
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that the quality classifier scores 0.5 or more."""
     model = quality_classifier.train(docs, read_table(spark, data_dir, "labels"))
-    scored = quality_classifier.with_quality(docs, model)
-    return scored.where("score >= 0.5").select(*docs.columns)
+    scored = quality_classifier.with_quality(_set_aside(docs), model)
+    return _restored(scored.where("score >= 0.5"), docs.columns)
 
 
 def drop_outliers(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents within the fixed limits and near their group's centre."""
-    return quality_rules.judge(docs).where("kept").select(*docs.columns)
+    return _restored(quality_rules.judge(_set_aside(docs)).where("kept"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,7 +65,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def sample_to_shares(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep a sample whose sources, languages and topics meet their shares."""
-    return mixing.mix(docs).where("sampled").select(*docs.columns)
+    return _restored(mixing.mix(_set_aside(docs)).where("sampled"), docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
