@@ -1,6 +1,7 @@
 """Tables that grow run by run: failures, repeats, compaction, comparison."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,3 +100,12 @@ def test_hot_fingerprint_and_short_horizon(spark):
     per_win = decided.groupBy("win_at").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("accepted").cast("int")).alias("accepted"))
     got = per_win.groupBy("n", "accepted").count().collect()
     assert sorted(map(tuple, got)) == [(n % 7, 1, 1), (7, 1, n // 7)]
+
+
+def test_message_table_has_one_file_per_partition(spark, tmp_path):
+    """No checksum files, which would double the files of a table of many partitions."""
+    store = MessageStore(spark, str(tmp_path))
+    store.add_run(1, _lines(spark, ("a.txt", _line(1), 0), ("b.txt", _line(2), 1), ("c.txt", _line(3), 1)))
+    folders = list(tmp_path.glob("messages/run=1/attempt=*/thedate=*/file_no=*"))
+    assert [len(os.listdir(folder)) for folder in folders] == [1, 1, 1]
+    assert sorted(r.msg for r in store.messages().collect()) == ["hello 1", "hello 2", "hello 3"]
