@@ -217,6 +217,22 @@ def update_ledger(decided: DataFrame, ledger: DataFrame | None) -> DataFrame:
               .agg(F.max(F.struct("arrived_at", "file_name")).alias("a"))
               .select("row_key", M.file_no(F.col("a.file_name")).alias("file_no"),
                       F.col("a.arrived_at").alias("accepted_at")))
+    return _on_top_of(latest, ledger)
+
+
+def ledger_after(valid: DataFrame, ledger: DataFrame | None = None, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
+    """The ledger that ``update_ledger`` gives once ``valid`` lines are decided.
+
+    Acceptances depend on keys, times and file names alone, so no text is
+    shuffled.
+    """
+    latest = (acceptances_in_force(valid, ledger, ttl_seconds).where("new")
+              .groupBy("row_key").agg(F.max(F.struct("win_at", "win_file_no")).alias("a"))
+              .select("row_key", F.col("a.win_file_no").alias("file_no"), F.col("a.win_at").alias("accepted_at")))
+    return _on_top_of(latest, ledger)
+
+
+def _on_top_of(latest: DataFrame, ledger: DataFrame | None) -> DataFrame:
     if ledger is None:
         return latest
     kept = ledger.select("row_key", "file_no", "accepted_at").join(latest, "row_key", "left_anti")

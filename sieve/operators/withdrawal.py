@@ -41,5 +41,5 @@ def corrected_ledger(current: DataFrame, touched: DataFrame, earlier: DataFrame
     """
     keys = touched.select("row_key").distinct()
     known = None if earlier is None else earlier.join(keys, "row_key", "left_semi")
-    redone = D.update_ledger(D.decide(touched.where("not withdrawn"), known, ttl_seconds), known)
+    redone = D.ledger_after(touched.where("not withdrawn"), known, ttl_seconds)
     return current.select(*redone.columns).join(keys, "row_key", "left_anti").unionByName(redone)

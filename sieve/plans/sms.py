@@ -193,7 +193,7 @@ def withdraw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, earlier, table = _lines(spark, data_dir), _ledger(spark, data_dir), scratch_path(spark, "ledger")
     at = F.col("arrived_at")
     withdrawn = (at >= F.lit(WITHDRAWN_FROM).cast("timestamp")) & (at < F.lit(WITHDRAWN_UNTIL).cast("timestamp"))
-    current = V.write_version(B.sorted_ledger(D.update_ledger(D.decided_lines(lines, earlier), earlier)), table)
+    current = V.write_version(B.sorted_ledger(D.ledger_after(D.valid_lines(lines), earlier)), table)
     path = scratch_path(spark, "touched")
     WD.touched_lines(lines, withdrawn).write.parquet(path)
     touched = spark.read.parquet(path)

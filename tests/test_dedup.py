@@ -138,3 +138,15 @@ def test_per_file_summary_matches_pandas(spark, sf001):
         lines, valid, keys = exp.get(name, (0, 0, set()))
         exp[name] = (lines + 1, valid + (k is not None), keys | ({k} if k else set()))
     assert got == {n: (a, b, len(c), n.split(".")[0]) for n, (a, b, c) in exp.items()}
+
+
+def test_ledgers_need_no_texts(spark, sf001):
+    """A corrected ledger is found from keys, times and file names alone."""
+    from sieve.operators.withdrawal import corrected_ledger
+
+    valid, ledger = D.valid_lines(read_table(spark, sf001, "sms_lines")), read_table(spark, sf001, "seen_ledger")
+    withdrawn = F.col("arrived_at").between(F.lit("2026-02-01").cast("timestamp"), F.lit("2026-02-08").cast("timestamp"))
+    touched = valid.withColumn("withdrawn", withdrawn)
+    expected = D.update_ledger(D.decide(valid.where(~withdrawn), ledger), ledger)
+    got = corrected_ledger(ledger, touched.drop("line"), ledger)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.select(*got.columns).collect()))
