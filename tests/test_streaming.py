@@ -37,6 +37,18 @@ def test_tagged_names_are_decoded(spark, tmp_path):
     assert sorted(tuple(r) for r in got.collect()) == sorted((f, l) for f, l, _ in rows)
 
 
+def test_batches_are_bounded_by_size(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    rows = [row for day in range(6) for row in _land(landing, f"L{day}.txt", [MSG_A], day)]
+    size = len(MSG_A) + 1
+    for limit, batches in ((100 * size, 1), (2 * size, 3)):
+        out, ckpt = tmp_path / f"out{limit}", tmp_path / f"ckpt{limit}"
+        got = SF.tag_source_file(spark, str(landing), str(out), str(ckpt), max_bytes_per_trigger=limit)
+        assert sorted(map(tuple, got.collect())) == sorted((f, l) for f, l, _ in rows)
+        assert len([n for n in os.listdir(ckpt / "commits") if n.isdigit()]) == batches
+
+
 def test_dedup_stream_restart_and_replay(spark, tmp_path):
     landing, out, ckpt = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "ckpt")
     landing.mkdir()
