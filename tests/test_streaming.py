@@ -155,3 +155,22 @@ def test_second_cut_by_files_is_counted_once(spark, tmp_path):
     got = sorted((int((r.batch_time.replace(tzinfo=dt.timezone.utc) - T0).total_seconds()), r.word, r.occurrences)
                  for r in job.counts().collect())
     assert got == [(0, "a", 1), (0, "b", 1), (1, "a", 2), (5, "b", 1), (7, "a", 3), (8, "", 1)]
+
+
+def test_stream_lists_files_with_few_tasks(spark, tmp_path):
+    """A micro-batch of very many files isn't listed by a task per file."""
+    setting, seen = "spark.sql.sources.parallelPartitionDiscovery.parallelism", []
+
+    class Noting(SmsDedupStream):
+        def process_batch(self, batch, batch_id):
+            seen.append(int(batch.sparkSession.conf.get(setting)))
+            super().process_batch(batch, batch_id)
+
+    before = spark.conf.get(setting)
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text("not a message\n")
+    job = Noting(spark, str(tmp_path / "out"))
+    job.run(str(tmp_path / "in"), str(tmp_path / "ckpt"))
+    assert job.results().count() == 1
+    assert seen and max(seen) <= 4 * spark.sparkContext.defaultParallelism < int(before)
+    assert spark.conf.get(setting) == before
