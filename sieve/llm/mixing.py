@@ -89,29 +89,36 @@ def fit_probabilities(cells: DataFrame, targets: Mapping[str, DataFrame], start:
     give, its shortfall stays and the other margins are still fitted;
     ``shares_reached`` tells which were missed.
     """
-    wanted = {m: materialize(t, "targets") for m, t in targets.items()}
-    cells = cells.withColumn("probability", F.lit(start))
+    for margin, target in targets.items():
+        cells = cells.join(target.select(margin, F.col("target").alias(f"_{margin}")), margin)
+    cells = materialize(cells.withColumns({"probability": F.lit(start), "_off": F.lit(0.0)}), "cells")
     before = float("inf")
     for _ in range(MOST_SWEEPS):
-        off = F.lit(0.0)
-        for margin, target in wanted.items():
-            expected = cells.groupBy(margin).agg(F.sum(F.col("tokens") * F.col("probability")).alias("expected"))
-            # Nothing is expected where another margin doesn't want any of it.
-            factor = target.join(expected, margin).select(
-                margin, F.coalesce(F.try_divide("target", "expected"), F.lit(1.0)).alias("factor"))
-            cells = cells.join(factor, margin).withColumn(
-                "probability", F.least(F.col("probability") * F.col("factor"), F.lit(1.0)))
-            # A margin already at its target has a factor of one.
-            off = F.greatest(off, F.when(F.col("probability") < 1, F.abs(F.col("factor") - 1)).otherwise(0.0))
-            cells = cells.withColumn("_off", off).drop("factor")
-            off = F.col("_off")
-        cells = materialize(cells, "cells")
+        steps, scaled = [], cells.withColumn("_off", F.lit(0.0))
+        for margin in targets:
+            # Kept, since each step uses the last one's cells twice: plans would double with every step.
+            scaled = _scaled_to(scaled, margin).persist()
+            steps.append(scaled)
+        cells = materialize(scaled, "cells")
+        for step in steps:
+            step.unpersist()
         worst = cells.agg(F.max("_off")).first()[0] or 0.0
-        cells = cells.drop("_off")
         if worst <= TOLERANCE or before - worst < TOLERANCE / 10:
             break
         before = worst
-    return cells
+    return cells.drop("_off", *[f"_{margin}" for margin in targets])
+
+
+def _scaled_to(cells: DataFrame, margin: str) -> DataFrame:
+    """Cells scaled to the targets of one margin (column ``_<margin>``). ``_off``
+    grows to the largest part that a cell's probability was off by."""
+    expected = cells.groupBy(margin).agg(F.sum(F.col("tokens") * F.col("probability")).alias("_expected"))
+    # Nothing is expected where another margin doesn't want any of it.
+    factor = F.coalesce(F.try_divide(f"_{margin}", "_expected"), F.lit(1.0))
+    probability = F.least(F.col("probability") * factor, F.lit(1.0))
+    # A margin already at its target has a factor of one.
+    off = F.greatest("_off", F.when(probability < 1, F.abs(factor - 1)).otherwise(0.0))
+    return cells.join(expected, margin).withColumns({"probability": probability, "_off": off}).drop("_expected")
 
 
 def shares_reached(mixed: DataFrame, shares: Mapping[str, DataFrame]) -> DataFrame:
@@ -163,7 +170,7 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
     cells = materialize(rows.where("tokens > 0").groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells")
     given = {m: t.select((F.col(m) if m == "topic" else _name(m)).alias(m), F.col("share").cast("double"))
              for m, t in (shares or {}).items()}
-    wanted = {m: given[m] if m in given else even_shares(cells, m, evenness) for m in MARGINS}
+    wanted = {m: materialize(given[m] if m in given else even_shares(cells, m, evenness), "shares") for m in MARGINS}
     size = size or largest_sample(cells, wanted)
     fitted = fit_probabilities(cells, {m: token_targets(cells, m, wanted[m], size) for m in MARGINS}, size)
     # Rounded, so that the order in which sums were added up cannot tip a draw.

@@ -66,3 +66,18 @@ def test_present_shares_keep_everything(spark):
 def test_topics(spark):
     df = spark.createDataFrame([("Licensed under X",), ("write to me@site.example",), ("call 5551234",), ("",)], "t string")
     assert [r[0] for r in df.select(M.topic_of(F.col("t"))).collect()] == ["licences", "contacts", "figures", "general"]
+
+
+def test_plans_do_not_double_with_every_margin(spark, monkeypatch):
+    joins, write = [], M.materialize
+
+    def noted(df, name):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join Inner"))
+        return write(df, name)
+
+    monkeypatch.setattr(M, "materialize", noted)
+    df = spark.createDataFrame([("a", "x", "t", 10), ("b", "y", "t", 30)], "source string, lang string, topic string, tokens long")
+    targets = {m: df.groupBy(m).agg((F.sum("tokens") / 2).alias("target")) for m in M.MARGINS}
+    fitted = M.fit_probabilities(df, targets)
+    assert {r.probability for r in fitted.collect()} == {0.5}
+    assert max(joins) <= len(M.MARGINS)
