@@ -174,3 +174,18 @@ def test_stream_lists_files_with_few_tasks(spark, tmp_path):
     assert job.results().count() == 1
     assert seen and max(seen) <= 4 * spark.sparkContext.defaultParallelism < int(before)
     assert spark.conf.get(setting) == before
+
+
+def test_few_listing_tasks_hold_while_batches_run(spark, tmp_path):
+    """Files are listed with the settings of the session that reads the stream."""
+    setting, seen = "spark.sql.sources.parallelPartitionDiscovery.parallelism", []
+
+    class Noting(SmsDedupStream):
+        def process_batch(self, batch, batch_id):
+            seen.append(int(self.spark.conf.get(setting)))
+
+    (tmp_path / "in").mkdir()
+    for name in ("a.txt", "b.txt", "c.txt"):
+        (tmp_path / "in" / name).write_text("not a message\n")
+    Noting(spark, str(tmp_path / "out")).run(str(tmp_path / "in"), str(tmp_path / "ckpt"), max_files_per_trigger=1)
+    assert len(seen) == 3 and max(seen) <= 4 * spark.sparkContext.defaultParallelism
