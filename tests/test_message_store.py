@@ -109,3 +109,17 @@ def test_message_table_has_one_file_per_partition(spark, tmp_path):
     folders = list(tmp_path.glob("messages/run=1/attempt=*/thedate=*/file_no=*"))
     assert [len(os.listdir(folder)) for folder in folders] == [1, 1, 1]
     assert sorted(r.msg for r in store.messages().collect()) == ["hello 1", "hello 2", "hello 3"]
+
+
+def test_a_run_reads_its_lines_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(line):
+        read.add(1)
+        return line
+
+    lines = _lines(spark, ("a.txt", _line(1), 0), ("a.txt", "bad", 0), ("b.txt", _line(1), 1))
+    store = MessageStore(spark, str(tmp_path))
+    store.add_run(1, lines.withColumn("line", F.udf(noted, "string").asNondeterministic()("line")))
+    assert read.value == 3
+    assert sorted(r.status for r in store.decisions().collect()) == [D.ACCEPTED, D.DUPLICATE, D.MALFORMED]
