@@ -147,9 +147,24 @@ def _reason(fields: Column) -> Column:
             .when(is_blank(key_text(fields)), F.lit(REASON_BLANK)))
 
 
+def _is_plain(line: Column) -> Column:
+    """True for most valid lines: a visible ASCII character first, so that the key
+    isn't blank, and four tabs or more, none at the end."""
+    return (F.ascii(line).between(33, 126) & ~F.endswith(line, F.lit("\t"))
+            & (F.substring_index(line, "\t", 4) != line))
+
+
 def malformed_reason(line: Column) -> Column:
-    """Why a raw line cannot be fingerprinted; null when it can."""
-    return let(split_line(line), _reason)
+    """Why a raw line cannot be fingerprinted; null when it can.
+
+    Only lines that aren't plain are split to find out.
+    """
+    return F.when(~F.coalesce(_is_plain(line), F.lit(False)), let(split_line(line), _reason))
+
+
+def row_key(line: Column) -> Column:
+    """``fingerprint`` of a raw line, splitting it once."""
+    return let(split_line(line), lambda fields: fingerprint(fields))
 
 
 def _key_info(fields: Column) -> Column:
@@ -161,11 +176,12 @@ def key_info(line: Column) -> Column:
     return let(split_line(line), _key_info)
 
 
+def _named_fields(fields: Column) -> list[Column]:
+    return [F.when(F.size(fields) >= 5, field(fields, i)).alias(name) for i, name in enumerate(FIELDS)]
+
+
 def _parsed(fields: Column) -> Column:
-    ok = F.size(fields) >= 5
-    info = _key_info(fields)
-    return F.struct(*[F.when(ok, field(fields, i)).alias(name) for i, name in enumerate(FIELDS)],
-                    info["reason"].isNotNull().alias("malformed"))
+    return F.struct(*_named_fields(fields), _reason(fields).isNotNull().alias("malformed"))
 
 
 def parsed(line: Column) -> Column:
@@ -175,7 +191,7 @@ def parsed(line: Column) -> Column:
 
 def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the five message fields (null when the line has too few fields)."""
-    return (lines.withColumn("_p", parsed(F.col(line_col)))
+    return (lines.withColumn("_p", let(split_line(F.col(line_col)), lambda fields: F.struct(*_named_fields(fields))))
             .select(*lines.columns, *[F.col("_p")[name].alias(name) for name in FIELDS]))
 
 

@@ -46,7 +46,7 @@ _ORDER = ("arrived_at", "file_name", "line")
 
 def keyed_lines(lines: DataFrame) -> DataFrame:
     """file_name, line, arrived_at with row_key (null when malformed)."""
-    return lines.select("file_name", "line", "arrived_at", M.key_info(F.col("line"))["row_key"].alias("row_key"))
+    return lines.select("file_name", "line", "arrived_at", M.row_key(F.col("line")).alias("row_key"))
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
